@@ -91,10 +91,11 @@ def sparse_components(prepared: DataFrame, width: int, k: int,
     pos = {ix: p for p, ix in enumerate(active)}
     m = len(active)
     g = np.zeros((m, m))
-    for r in gram.toLocalIterator():
-        a, b = pos[r["i"]], pos[r["j"]]
-        g[a, b] = r["s"]
-        g[b, a] = r["s"]
+    local = gram.toPandas()
+    a = np.array([pos[i] for i in local["i"]], dtype=int)
+    b = np.array([pos[j] for j in local["j"]], dtype=int)
+    g[a, b] = local["s"].to_numpy()
+    g[b, a] = local["s"].to_numpy()
     mu = np.array([sums[ix] for ix in active]) / max(n, 1)
     cov = (g - n * np.outer(mu, mu)) / max(n - 1, 1)
     w, v = np.linalg.eigh(cov)
