@@ -31,7 +31,7 @@ def _bucket_splits(counts: DataFrame, n_buckets: int) -> list[float]:
     """Quantile cut points of the distinct scores; ``n_buckets`` values at most."""
     probs = [i / n_buckets for i in range(1, n_buckets)]
     row = counts.agg(F.percentile_approx("score", probs, 10 * n_buckets).alias("q")).first()
-    cuts = sorted({float(x) for x in (row["q"] or [])})
+    cuts = sorted({float(x) for x in (row["q"] or [])}) or [0.0]
     return [float("-inf")] + cuts + [float("inf")]
 
 
@@ -60,11 +60,13 @@ def exact_auc(df: DataFrame, score: str, label: str, by: list[str] | None = None
     joined = running.join(F.broadcast(offsets.select(*by, "bucket", "offset")), by + ["bucket"])
 
     below = F.col("offset") + F.col("neg_upto") - F.col("neg")
-    out = joined.groupBy(*by).agg(
+    sums = [
         F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("wins"),
-        F.sum("pos").alias("n_pos"),
-        F.sum("neg").alias("n_neg"),
-    )
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("n_pos"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("n_neg"),
+    ]
+    # Without groups a global aggregate still returns its one row on empty input.
+    out = joined.groupBy(*keep).agg(*sums) if keep else joined.agg(*sums)
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos") * F.col("n_neg")))
     return out.select(*keep, "n_pos", "n_neg", auc.alias("auc"))
 
@@ -80,7 +82,7 @@ def binned_auc(df: DataFrame, score: str, label: str, n_bins: int = 1000, accura
     rows = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
     probs = [i / n_bins for i in range(1, n_bins)]
     q = rows.agg(F.percentile_approx(score, probs, accuracy).alias("q")).first()["q"] or []
-    splits = [float("-inf")] + sorted({float(x) for x in q}) + [float("inf")]
+    splits = [float("-inf")] + (sorted({float(x) for x in q}) or [0.0]) + [float("inf")]
     binned = Bucketizer(splits=splits, inputCol=score, outputCol="bin", handleInvalid="keep").transform(
         rows.select(F.col(score).cast("double").alias(score), label)
     )
@@ -97,7 +99,8 @@ def binned_auc(df: DataFrame, score: str, label: str, n_bins: int = 1000, accura
         F.sum("neg").alias("n_neg"),
     )
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos") * F.col("n_neg")))
-    return agg.select((F.col("n_pos") + F.col("n_neg")).cast("bigint").alias("n_rows"), auc.alias("auc"))
+    n_rows = F.coalesce(F.col("n_pos"), F.lit(0)) + F.coalesce(F.col("n_neg"), F.lit(0))
+    return agg.select(n_rows.cast("bigint").alias("n_rows"), auc.alias("auc"))
 
 
 def rmse_by(df: DataFrame, label: str, prediction: str, by: list[str] | None = None) -> DataFrame:

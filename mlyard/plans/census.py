@@ -264,3 +264,86 @@ def income_chain_fit_score(spark: SparkSession, folder: str) -> DataFrame:
     test = raw_modelling_rows(census(spark, folder)).filter(F.col("split") == "test")
     return score_with_chain(loaded, test)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of what the simpler jobs return, for DuckDB over the
+# raw tables registered under their own names.
+
+def _sql_list(values: list[str]) -> str:
+    return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
+
+
+def _sql_in(values: list[str]) -> str:
+    return "(" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + ")"
+
+
+_CATS = ", ".join(CENSUS_CATEGORICAL)
+_LONG = f"(SELECT * FROM (SELECT person_id, {_CATS} FROM census_records) " \
+        f"UNPIVOT INCLUDE NULLS (value FOR \"column\" IN ({_CATS})))"
+_LEVELS = (
+    "(SELECT \"column\", level, CAST(row_number() OVER (PARTITION BY \"column\" ORDER BY level) AS INTEGER) "
+    f"AS position, n_rows FROM (SELECT \"column\", trim(value) AS level, count(*) AS n_rows FROM {_LONG} "
+    "WHERE value IS NOT NULL GROUP BY \"column\", trim(value)))"
+)
+_DROPPED = " OR ".join(
+    [f"(\"column\" = '{c}' AND level = '{b}')" for c, b in encode.BASELINES.items()]
+    + [f"(\"column\" = '{c}' AND level = '?')" for c in encode.UNKNOWN_DROPPED]
+)
+_KEPT = (
+    "(SELECT \"column\", level, CAST(row_number() OVER (PARTITION BY \"column\" ORDER BY level) AS INTEGER) "
+    f"AS position FROM {_LEVELS} WHERE NOT ({_DROPPED}))"
+)
+
+
+def _codes_sql(levels: str) -> str:
+    return (
+        f"SELECT l.person_id, l.\"column\", v.position, CAST(n.n_levels AS INTEGER) AS n_levels FROM {_LONG} l "
+        f"LEFT JOIN {levels} v ON v.\"column\" = l.\"column\" AND v.level = trim(l.value) "
+        f"LEFT JOIN (SELECT \"column\", count(*) AS n_levels FROM {levels} GROUP BY \"column\") n "
+        "ON n.\"column\" = l.\"column\""
+    )
+
+
+INCOME_LABEL_SQL = (
+    "SELECT person_id, income, CAST(CASE WHEN income IS NULL THEN NULL WHEN trim(income) = '<=50K' THEN 0.0 "
+    "ELSE 1.0 END AS DOUBLE) AS label FROM census_records"
+)
+DROP_ENCODED_SOURCES_SQL = (
+    "SELECT person_id, age, fnlwgt, education_num, capital_gain, capital_loss, hours_per_week, income "
+    "FROM census_records"
+)
+ATTACH_INDICATOR_BLOCK_SQL = (
+    "SELECT r.*, " + ", ".join(f"b.{encode.indicator_name('workclass', lv)}" for lv in encode.EXPORT_LEVELS["workclass"])
+    + " FROM census_records r LEFT JOIN (SELECT person_id, "
+    + ", ".join(
+        f"CAST(max(CASE WHEN trim(workclass) = '{lv}' THEN 1 ELSE 0 END) AS INTEGER) AS "
+        f"{encode.indicator_name('workclass', lv)}" for lv in encode.EXPORT_LEVELS["workclass"])
+    + " FROM census_records GROUP BY person_id) b ON r.person_id = b.person_id"
+)
+CENSUS_LEVELS_SQL = f"SELECT \"column\", level, position, n_rows FROM {_LEVELS}"
+CENSUS_ONE_HOT_SQL = _codes_sql(_LEVELS)
+CENSUS_DUMMY_CODE_SQL = _codes_sql(_KEPT)
+CENSUS_VALUE_AUDIT_SQL = (
+    f"SELECT \"column\", value, count(*) AS n_rows, coalesce(CASE "
+    + " ".join(
+        f"WHEN \"column\" = '{c}' THEN trim(value) IN "
+        + _sql_in(encode.EXPORT_LEVELS[c] + [encode.BASELINES[c], encode.UNKNOWN]) for c in CENSUS_CATEGORICAL)
+    + " WHEN \"column\" = 'income' THEN trim(value) IN ('<=50K', '>50K') END, false) AS known FROM "
+    f"(SELECT {_CATS}, income FROM census_records) UNPIVOT INCLUDE NULLS (value FOR \"column\" IN ({_CATS}, income)) "
+    "GROUP BY \"column\", value"
+)
+_EXPORT_ROWS = (
+    "SELECT person_id, "
+    + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in CENSUS_NUMERIC) + ", "
+    + ", ".join(
+        f"CAST(CASE WHEN trim({c}) = '{lv}' THEN 1 ELSE 0 END AS DOUBLE) AS {encode.indicator_name(c, lv)}"
+        for c, lvs in encode.EXPORT_LEVELS.items() for lv in lvs)
+    + ", trim(income) AS income FROM census_records WHERE income IS NOT NULL AND "
+    + " AND ".join(f"{c} IS NOT NULL" for c in CENSUS_NUMERIC)
+)
+CENSUS_ENCODE_EXPORT_SQL = _EXPORT_ROWS
+ASSEMBLE_ENCODED_VECTOR_SQL = (
+    f"SELECT person_id, [{', '.join(export_features())}] AS features, "
+    f"CAST(CASE WHEN income = '<=50K' THEN 0.0 ELSE 1.0 END AS DOUBLE) AS label FROM ({_EXPORT_ROWS})"
+)

@@ -206,3 +206,58 @@ def gmm_components(spark: SparkSession, folder: str) -> DataFrame:
     """Weight, mean and covariance entries of the 4-dimensional mixture's components."""
     _, model = _pca_mixture(spark, folder)
     return cluster.component_table(spark, model)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of what the simpler jobs return, for DuckDB over the
+# raw tables registered under their own names.
+
+_WELL_FORMED = (
+    "len(idx) = len(val) AND (len(idx) = 0 OR (list_min(idx) >= 1 AND list_max(idx) <= 4125 "
+    "AND list_sort(list_distinct(idx)) = idx))"
+)
+_DISTINCT_VALID = f"(SELECT DISTINCT shot_id, idx, val FROM tv_shots WHERE {_WELL_FORMED})"
+_NORM = "sqrt(list_sum(list_transform(val, lambda x: x * x)))"
+_MAXABS = "list_max(list_transform(val, lambda x: abs(x)))"
+
+SHOTS_L2_NORMALIZE_SQL = (
+    "SELECT shot_id, list_transform(idx, lambda x: x - 1) AS indices, "
+    f"CASE WHEN len(val) > 0 AND {_NORM} > 0 THEN list_transform(val, lambda x: x / {_NORM}) ELSE val END AS \"values\" "
+    f"FROM {_DISTINCT_VALID}"
+)
+SHOTS_MAX_NORMALIZE_SQL = (
+    "SELECT shot_id, list_transform(idx, lambda x: x - 1) AS indices, "
+    f"CASE WHEN len(val) > 0 AND {_MAXABS} > 0 THEN list_transform(val, lambda x: x / {_MAXABS}) ELSE val END "
+    f"AS \"values\" FROM {_DISTINCT_VALID}"
+)
+SHOTS_FEATURE_PROFILE_SQL = (
+    "SELECT CAST(i - 1 AS INTEGER) AS \"index\", count(*) AS n_shots, sum(v) AS total, max(v) AS max FROM "
+    f"(SELECT unnest(idx) AS i, unnest(val) AS v FROM {_DISTINCT_VALID}) GROUP BY i"
+)
+READ_SHOTS_LIBSVM_SQL = (
+    "SELECT label, CAST(4125 AS INTEGER) AS size, list_transform(idx, lambda x: x - 1) AS indices, val AS \"values\" "
+    f"FROM tv_shots WHERE {_WELL_FORMED}"
+)
+INGEST_SHOTS_STREAM_SQL = (
+    "SELECT shot_id, channel_id, aired_at, received_at, label, list_transform(idx, lambda x: x - 1) AS indices, "
+    f"val AS \"values\" FROM (SELECT DISTINCT ON (shot_id) * FROM tv_shots WHERE {_WELL_FORMED} "
+    "ORDER BY shot_id, received_at)"
+)
+KMEANS_COST_SQL = (
+    f"WITH v AS (SELECT DISTINCT shot_id, label, idx, val FROM tv_shots WHERE {_WELL_FORMED}), "
+    f"u AS (SELECT shot_id, label, idx, CASE WHEN len(val) > 0 AND {_NORM} > 0 "
+    f"THEN list_transform(val, lambda x: x / {_NORM}) ELSE val END AS val FROM v), "
+    "e AS (SELECT shot_id, label, unnest(idx) AS i, unnest(val) AS x FROM u), "
+    "n AS (SELECT label, count(*) AS n FROM u GROUP BY label), "
+    "c AS (SELECT e.label, i, sum(x) / max(n.n) AS m FROM e JOIN n ON e.label = n.label GROUP BY e.label, i), "
+    "cc AS (SELECT label, sum(m * m) AS cc FROM c GROUP BY label), "
+    "d AS (SELECT e.shot_id, c.label AS cl, sum(e.x * c.m) AS dot FROM e JOIN c ON e.i = c.i GROUP BY e.shot_id, c.label), "
+    "xx AS (SELECT shot_id, coalesce(list_sum(list_transform(val, lambda x: x * x)), 0.0) AS xx FROM u), "
+    "dist AS (SELECT xx.shot_id, "
+    "greatest(xx.xx - 2 * coalesce((SELECT dot FROM d WHERE d.shot_id = xx.shot_id AND d.cl = 1.0), 0.0) "
+    "+ coalesce((SELECT cc FROM cc WHERE label = 1.0), 0.0), 0.0) AS dc, "
+    "greatest(xx.xx - 2 * coalesce((SELECT dot FROM d WHERE d.shot_id = xx.shot_id AND d.cl = -1.0), 0.0) "
+    "+ coalesce((SELECT cc FROM cc WHERE label = -1.0), 0.0), 0.0) AS dother FROM xx) "
+    "SELECT CASE WHEN dc <= dother THEN 'commercial' ELSE 'other' END AS centre, count(*) AS n_rows, "
+    "sum(CASE WHEN dc <= dother THEN dc ELSE dother END) AS cost FROM dist GROUP BY 1"
+)

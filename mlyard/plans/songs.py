@@ -374,3 +374,56 @@ def ridge_error_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of what the simpler jobs return, for DuckDB over the
+# raw tables registered under their own names.
+
+_ALL_FEATURES_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in TIMBRE_FEATURES)
+_VALID_SONG = f"year IS NOT NULL AND year <> 0 AND {_ALL_FEATURES_PRESENT}"
+_DRAW = "(('0x' || substr(md5('{salt}' || CAST(song_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
+_SIDE = f"CASE WHEN {_DRAW.format(salt='11:')} < 0.6 THEN 'train' ELSE 'test' END"
+_FOLD = f"CAST(floor({_DRAW.format(salt='11:fold:')} * 3) AS INTEGER)"
+
+ERA_LABEL_SQL = (
+    "SELECT song_id, year, CAST(CASE WHEN year IS NULL OR year = 0 THEN NULL WHEN year >= 1965 THEN 1.0 "
+    "ELSE 0.0 END AS DOUBLE) AS label FROM song_timbre"
+)
+YEAR_TARGET_SQL = (
+    "SELECT song_id, CAST(CASE WHEN year IS NULL OR year = 0 THEN NULL ELSE year END AS DOUBLE) AS label "
+    "FROM song_timbre"
+)
+ASSEMBLE_TIMBRE_VECTOR_SQL = (
+    f"SELECT song_id, CASE WHEN {_ALL_FEATURES_PRESENT} THEN "
+    f"[{', '.join(f'CAST({c} AS DOUBLE)' for c in TIMBRE_FEATURES)}] END AS features FROM song_timbre"
+)
+KEYED_SPLIT_SQL = f"SELECT song_id, {_SIDE} AS split FROM (SELECT DISTINCT song_id FROM song_timbre)"
+FOLD_ASSIGN_SQL = (
+    f"SELECT song_id, {_FOLD} AS fold FROM (SELECT DISTINCT song_id FROM song_timbre) WHERE {_SIDE} = 'train'"
+)
+SPLIT_BALANCE_REPORT_SQL = (
+    "SELECT split, fold, count(*) AS n_rows, CAST(sum(CASE WHEN year >= 1965 THEN 1 ELSE 0 END) AS BIGINT) "
+    "AS positives, (sum(CASE WHEN year >= 1965 THEN 1 ELSE 0 END) = 0 OR "
+    "sum(CASE WHEN year >= 1965 THEN 1 ELSE 0 END) = count(*)) AS single_class FROM ("
+    f"SELECT year, {_SIDE} AS split, CASE WHEN {_SIDE} = 'train' THEN {_FOLD} END AS fold "
+    f"FROM song_timbre WHERE {_VALID_SONG}) GROUP BY split, fold"
+)
+TIMBRE_COLUMN_STATS_SQL = (
+    "SELECT \"column\", count(value) AS n, CAST(count(*) - count(value) AS BIGINT) AS n_null, avg(value) AS mean, "
+    "CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS stddev, min(value) AS min, max(value) AS max "
+    "FROM (SELECT "
+    + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in NUMERIC_COLUMNS)
+    + " FROM song_timbre) UNPIVOT INCLUDE NULLS (value FOR \"column\" IN ("
+    + ", ".join(NUMERIC_COLUMNS) + ")) GROUP BY \"column\""
+)
+AUC_EXACT_SQL = (
+    "WITH s AS (SELECT avg01 AS score, CASE WHEN year >= 1965 THEN 1 ELSE 0 END AS y FROM song_timbre "
+    f"WHERE {_VALID_SONG}), "
+    "c AS (SELECT score, sum(y) AS pos, sum(1 - y) AS neg FROM s GROUP BY score), "
+    "r AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    " AS below FROM c) "
+    "SELECT CAST(coalesce(sum(pos), 0) AS BIGINT) AS n_pos, CAST(coalesce(sum(neg), 0) AS BIGINT) AS n_neg, "
+    "CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc "
+    "FROM r"
+)
