@@ -36,13 +36,13 @@ def read_song_lines(spark: SparkSession, path: str, width: int = len(TIMBRE_FEAT
     middle = F.slice(F.col("p"), 2, width)
     typed = lines.select(
         "line",
-        F.col("p")[n - 1].cast("bigint").alias("song_id"),
-        F.col("p")[0].cast("int").alias("year"),
-        F.transform(middle, lambda x: x.cast("double")).alias("features"),
+        F.get("p", n - 1).try_cast("bigint").alias("song_id"),
+        F.get("p", 0).try_cast("int").alias("year"),
+        F.transform(middle, lambda x: x.try_cast("double")).alias("features"),
         (
             (F.size("p") == n)
-            & F.col("p")[0].rlike(INTEGER)
-            & F.col("p")[n - 1].rlike(INTEGER)
+            & F.get("p", 0).rlike(INTEGER)
+            & F.get("p", n - 1).rlike(INTEGER)
             & F.forall(middle, lambda x: x.rlike(DECIMAL))
         ).alias("syntax_ok"),
     )
@@ -82,15 +82,15 @@ def read_sparse_lines(spark: SparkSession, path: str, width: int = SHOT_WIDTH) -
     tokens = F.split(F.col("value"), " ", -1)
     pairs = F.transform(F.slice(F.col("p"), 2, F.greatest(F.size("p") - 1, F.lit(0))), lambda t: F.split(t, ":", -1))
     with_pairs = lines.select("value", tokens.alias("p")).withColumn("pairs", pairs)
-    idx = F.transform("pairs", lambda q: q[0])
-    val = F.transform("pairs", lambda q: q[1])
-    label_ok = F.col("p")[0].rlike(DECIMAL)
-    pairs_ok = F.forall("pairs", lambda q: (F.size(q) == 2) & q[0].rlike(INTEGER) & q[1].rlike(DECIMAL))
+    idx = F.transform("pairs", lambda q: F.get(q, 0))
+    val = F.transform("pairs", lambda q: F.get(q, 1))
+    label_ok = F.get("p", 0).rlike(DECIMAL)
+    pairs_ok = F.forall("pairs", lambda q: (F.size(q) == 2) & F.get(q, 0).rlike(INTEGER) & F.get(q, 1).rlike(DECIMAL))
     parsed = with_pairs.select(
         F.col("value").alias("line"),
-        F.col("p")[0].cast("double").alias("label"),
-        F.transform(idx, lambda s: s.cast("int")).alias("idx"),
-        F.transform(val, lambda s: s.cast("double")).alias("val"),
+        F.get("p", 0).try_cast("double").alias("label"),
+        F.transform(idx, lambda s: s.try_cast("int")).alias("idx"),
+        F.transform(val, lambda s: s.try_cast("double")).alias("val"),
         F.coalesce(label_ok & pairs_ok, F.lit(False)).alias("syntax_ok"),
     )
     from mlyard.functions.sparse import well_formed, zero_based
