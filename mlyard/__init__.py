@@ -14,3 +14,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python tasks (grouped-map and
+# batch UDFs) travel to the workers by value, so executors need no installed
+# copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

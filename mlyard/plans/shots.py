@@ -8,15 +8,12 @@ shifts indices to 0-based positions.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mlyard.operators import cluster, pca
+from mlyard.operators import cluster, mixture, pca
 from mlyard.operators import shots as shot_ops
 from mlyard.session import fresh_path, spread
 from mlyard.sources.tables import SHOT_WIDTH, read_table, shots
@@ -134,53 +131,31 @@ def cluster_channel_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- mixtures
 
-def _active_indices(prepared: DataFrame) -> list[int]:
-    """Positions that hold a stored entry in some row (at most the width)."""
-    return sorted(r[0] for r in prepared.select(F.explode("indices").alias("i")).distinct().collect())
+def _mixture_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return shot_ops.l2_normalized(shot_ops.distinct_valid(shots(spark, folder))).withColumnRenamed("shot_id", "key")
 
 
-def mixture_pipeline(active: list[int], k: int = K) -> Pipeline:
-    """Slice to the positions that occur, then fit a full-covariance mixture.
-
-    Positions that are zero in every row have zero mean and variance in every
-    component, and the mixture's densities use pseudo-inverses and
-    pseudo-determinants, so dropping them leaves the fit unchanged while the
-    covariances shrink from width^2 to active^2 entries.
-    """
-    slicer = VectorSlicer(inputCol="features", outputCol="active_features", indices=active)
-    gm = cluster.gaussian_mixture(k, 100, 0.01, SEED).setFeaturesCol("active_features")
-    return Pipeline(stages=[slicer, gm])
-
-
-def save_mixture(spark: SparkSession, folder: str) -> tuple[DataFrame, PipelineModel, list[int], str]:
-    prepared = _unit(spark, folder)
-    active = _active_indices(prepared)
-    cluster.check_mixture_memory(spark, len(active), K)
-    model = mixture_pipeline(active).fit(prepared)
+def save_mixture(spark: SparkSession, folder: str) -> tuple[DataFrame, mixture.Components, str]:
+    """Fit the two-component full-covariance mixture (100 iterations at most, tolerance 0.01) and save it."""
+    rows = spread(_mixture_rows(spark, folder)).persist()
+    comp, _, _ = mixture.fit(spark, rows, SHOT_WIDTH, K, 100, 0.01, SEED)
     path = fresh_path(spark, "shots-mixture")
-    model.write().save(path)
-    return prepared, model, active, path
+    mixture.save(spark, comp, path)
+    return rows, comp, path
 
 
 def shots_gmm_save(spark: SparkSession, folder: str) -> DataFrame:
     """Two-component full-covariance mixture of the unit shots, saved; weight and mean per component."""
-    _, model, active, _ = save_mixture(spark, folder)
-    gm = model.stages[-1]
-    rows = []
-    for c, (w, g) in enumerate(zip(gm.weights, gm.gaussiansDF.collect())):
-        mean = np.zeros(SHOT_WIDTH)
-        mean[active] = g["mean"].toArray()
-        rows.append((c, float(w), mean.tolist()))
+    _, comp, _ = save_mixture(spark, folder)
+    rows = [(c, float(comp.weights[c]), comp.full_mean(c).tolist()) for c in range(comp.k)]
     return spark.createDataFrame(rows, "component int, weight double, mean array<double>")
 
 
 def gmm_reload_score(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the mixture, load it back and give each shot its memberships."""
-    prepared, _, _, path = save_mixture(spark, folder)
-    loaded = PipelineModel.load(path)
-    sliced = loaded.stages[0].transform(prepared)
-    return cluster.mixture_memberships(loaded.stages[-1], sliced, "active_features").select(
-        "shot_id", "component", "probability")
+    rows, _, path = save_mixture(spark, folder)
+    scored = mixture.memberships(spark, rows, mixture.load(spark, path))
+    return scored.select(F.col("key").alias("shot_id"), "component", "probability")
 
 
 def _pca_mixture(spark: SparkSession, folder: str):
