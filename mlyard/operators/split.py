@@ -43,8 +43,11 @@ def split_balance(prepared: DataFrame) -> DataFrame:
 
 
 def require_two_classes(prepared: DataFrame) -> None:
-    """Refuse to tune when a training fold or a side holds only one class."""
-    bad = split_balance(prepared).filter("single_class").collect()
+    """Refuse to tune when a training fold holds only one class.
+
+    A single-class test side is allowed: its AUC is reported as null.
+    """
+    bad = split_balance(prepared).filter("single_class AND split = 'train'").collect()
     if bad:
         parts = ", ".join(f"{r['split']}/{r['fold']}" for r in bad)
         raise ValueError(f"single-class parts cannot be scored by AUC: {parts}")

@@ -91,5 +91,8 @@ def test_single_class_fold_is_refused(spark):
                                "label double, split string, fold int")
     bad = split.split_balance(df).filter("single_class").count()
     assert bad == 2
+    ok = spark.createDataFrame([(1.0, "train", 0), (0.0, "train", 0), (0.0, "test", None)],
+                               "label double, split string, fold int")
+    split.require_two_classes(ok)
     with pytest.raises(ValueError):
         split.require_two_classes(df)
