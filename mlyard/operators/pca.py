@@ -98,10 +98,8 @@ def sparse_components(prepared: DataFrame, width: int, k: int,
     g[b, a] = local["s"].to_numpy()
     mu = np.array([sums[ix] for ix in active]) / max(n, 1)
     cov = (g - n * np.outer(mu, mu)) / max(n - 1, 1)
-    w, v = np.linalg.eigh(cov)
-    order = np.argsort(w)[::-1]
-    w, v = w[order], v[:, order]
-    total = float(np.clip(w, 0, None).sum()) or 1.0
+    w, v = top_eigenpairs(cov, k)
+    total = float(np.trace(cov)) or 1.0
     loadings = np.zeros((width, k))
     kk = min(k, m)
     loadings[active, :kk] = v[:, :kk]
@@ -112,6 +110,39 @@ def sparse_components(prepared: DataFrame, width: int, k: int,
     return loadings * signs, explained
 
 
+def top_eigenpairs(cov: np.ndarray, k: int, tol: float = 1e-12, max_iter: int = 2000,
+                   seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """Largest ``k`` eigenpairs of a symmetric PSD matrix, in decreasing order.
+
+    Small matrices use a full decomposition. Large ones use block subspace
+    iteration with Rayleigh-Ritz steps on an oversampled block, which needs
+    only matrix-block products, until every wanted residual is below
+    ``tol`` times the largest eigenvalue.
+    """
+    m = cov.shape[0]
+    k = min(k, m)
+    if m <= 600:
+        w, v = np.linalg.eigh(cov)
+        order = np.argsort(w)[::-1][:k]
+        return w[order], v[:, order]
+    block = min(m, k + 16)
+    q, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((m, block)))
+    scale = 1.0
+    for _ in range(max_iter):
+        z = cov @ q
+        small = q.T @ z
+        w, u = np.linalg.eigh((small + small.T) / 2)
+        order = np.argsort(w)[::-1]
+        w, u = w[order], u[:, order]
+        vecs = q @ u
+        scale = max(abs(w[0]), 1e-300)
+        resid = np.linalg.norm(cov @ vecs[:, :k] - vecs[:, :k] * w[:k], axis=0)
+        if (resid <= tol * scale).all():
+            break
+        q, _ = np.linalg.qr(z @ u)
+    return w[:k], vecs[:, :k]
+
+
 def project_sparse(prepared: DataFrame, loadings: np.ndarray, output: str = "projected",
                    indices: str = "indices", values: str = "values") -> DataFrame:
     """x . W for sparse rows, W held as k literal columns of length d."""

@@ -37,11 +37,13 @@ def rmse_evaluator() -> RegressionEvaluator:
 
 
 def grid_search(estimator: Estimator, grid: list[dict], evaluator: Evaluator, train: DataFrame,
-                fold_col: str = "fold", n_folds: int = 3, parallelism: int = 2, seed: int = 11) -> Tuned:
+                fold_col: str = "fold", n_folds: int = 3, parallelism: int | None = None, seed: int = 11) -> Tuned:
     """Score every candidate on the folds, refit the best on all of ``train``.
 
-    Ties go to the first candidate in grid order.
+    Candidates of one fold are fitted concurrently (up to four at a time by
+    default). Ties go to the first candidate in grid order.
     """
+    parallelism = parallelism or max(1, min(4, len(grid)))
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, numFolds=n_folds,
                         foldCol=fold_col, parallelism=parallelism, seed=seed)
     model = cv.fit(train)

@@ -8,6 +8,8 @@ shifts indices to 0-based positions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ SEED = 11
 K = 2
 KMEANS_ITER = 20
 SWEEP = list(range(2, 16))
+SWEEP_PARALLELISM = 4
 PCA_DIMS = 4
 
 
@@ -98,7 +101,15 @@ def kmeans_reload_score(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Within-cluster cost of k-means for every k from 2 to 15 on the same cached vectors."""
     prepared = _unit(spark, folder)
-    rows = [(k, float(fit_kmeans(prepared, k).summary.trainingCost)) for k in SWEEP]
+    prepared.count()
+
+    def cost(k: int) -> tuple[int, float]:
+        return k, float(fit_kmeans(prepared, k).summary.trainingCost)
+
+    # Independent fits over one cached table; concurrent jobs overlap their
+    # per-iteration scheduling latency, as tuning does for grid candidates.
+    with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
+        rows = list(pool.map(cost, SWEEP))
     return spark.createDataFrame(rows, "k int, cost double")
 
 

@@ -46,13 +46,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df):
-    """Give a small input at least one partition per core before iterative work.
+PARTITION_BYTES = 32 << 20
 
-    Large inputs already arrive in many partitions and are returned as they
-    are, so this never adds a shuffle at scale.
+
+def estimated_bytes(df) -> int:
+    """The optimizer's size estimate of a DataFrame's output (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(df, partition_bytes: int = PARTITION_BYTES):
+    """Give iterative work about one partition per ``partition_bytes`` of input.
+
+    Inputs that already have at least that many partitions are returned as
+    they are, so large tables are never shuffled here; a small input that
+    arrives as one file is split only when its size warrants it, since every
+    extra task costs each pass of an iterative fit a scheduling round.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    wanted = max(1, -(-estimated_bytes(df) // partition_bytes))
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
     return df

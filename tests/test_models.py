@@ -84,3 +84,18 @@ def test_sparse_components_match_dense_pca(spark):
     assert explained[0] == pytest.approx(w[order[0]] / w.sum(), rel=1e-8)
     proj = np.array([r["projected"] for r in pca.project_sparse(df, loadings).collect()])
     assert np.allclose(proj, dense @ loadings, atol=1e-10)
+
+
+def test_subspace_iteration_matches_full_decomposition():
+    rng = np.random.default_rng(7)
+    a = rng.normal(size=(900, 40)) * np.linspace(5, 0.1, 40)
+    cov = np.cov(a, rowvar=False)
+    big = np.zeros((700, 700))
+    big[:40, :40] = cov
+    big += np.diag(np.linspace(1e-3, 0, 700))
+    w, v = pca.top_eigenpairs(big, 4)
+    ww, vv = np.linalg.eigh(big)
+    order = np.argsort(ww)[::-1][:4]
+    assert np.allclose(w, ww[order], rtol=1e-10)
+    for j in range(4):
+        assert abs(abs(v[:, j] @ vv[:, order[j]]) - 1.0) < 1e-9
