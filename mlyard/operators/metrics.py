@@ -46,7 +46,8 @@ def exact_auc(df: DataFrame, score: str, label: str, by: list[str] | None = None
     by = keep or ["_all"]
     if not keep:
         df = df.withColumn("_all", F.lit(0))
-    counts = _score_counts(df, score, label, by).persist()
+    # Not cached: the final plan reuses the aggregation's exchange for both branches.
+    counts = _score_counts(df, score, label, by)
     splits = _bucket_splits(counts, n_buckets)
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(counts)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mlyard.operators import cluster, mixture, pca
 from mlyard.operators import shots as shot_ops
-from mlyard.session import fresh_path, spread
+from mlyard.session import fresh_path, small_result, spread
 from mlyard.sources.tables import SHOT_WIDTH, read_table, shots
 
 SEED = 11
@@ -63,7 +63,7 @@ def shots_kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     prepared = _unit(spark, folder)
     model = fit_kmeans(prepared)
     assigned = cluster.nearest(prepared, cluster.centres_of(model))
-    return cluster.centre_table(spark, model, assigned)
+    return small_result(cluster.centre_table(spark, model, assigned), prepared)
 
 
 def save_kmeans(spark: SparkSession, folder: str) -> tuple[DataFrame, KMeansModel, str]:
@@ -79,8 +79,9 @@ def shots_kmeans_save(spark: SparkSession, folder: str) -> DataFrame:
     prepared, model, path = save_kmeans(spark, folder)
     loaded = KMeansModel.load(path)
     assigned = cluster.nearest(prepared, cluster.centres_of(loaded))
-    return cluster.cluster_sizes_and_cost(assigned).select(
+    report = cluster.cluster_sizes_and_cost(assigned).select(
         F.col("cluster").cast("int"), F.col("n_rows").cast("bigint"), "cost")
+    return small_result(report, prepared)
 
 
 def assign_with(model: KMeansModel, prepared: DataFrame) -> DataFrame:
@@ -110,6 +111,7 @@ def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     # per-iteration scheduling latency, as tuning does for grid candidates.
     with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
         rows = list(pool.map(cost, SWEEP))
+    prepared.unpersist()
     return spark.createDataFrame(rows, "k int, cost double")
 
 
@@ -121,8 +123,9 @@ def kmeans_cost(spark: SparkSession, folder: str) -> DataFrame:
     names = list(means)
     assigned = cluster.nearest(prepared, [means[n] for n in names])
     label_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("cluster") + 1)
-    return assigned.groupBy(label_of.alias("centre")).agg(
+    report = assigned.groupBy(label_of.alias("centre")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("sq_dist").alias("cost"))
+    return small_result(report, prepared)
 
 
 def cluster_channel_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,10 +137,11 @@ def cluster_channel_profile(spark: SparkSession, folder: str) -> DataFrame:
     channels = read_table(spark, folder, "tv_channels", ["channel_id", "code"])
     # The channel table is a small dimension; the planner broadcasts it by size.
     joined = assigned.join(facts, "shot_id").join(channels, "channel_id", "left")
-    return joined.groupBy("cluster", "code").agg(
+    report = joined.groupBy("cluster", "code").agg(
         F.count(F.lit(1)).alias("n_shots"),
         F.avg(F.when(F.col("label") == 1.0, 1.0).otherwise(0.0)).alias("commercial_share"),
     )
+    return small_result(report, prepared)
 
 
 # ---------------------------------------------------------------- mixtures
@@ -157,7 +161,8 @@ def save_mixture(spark: SparkSession, folder: str) -> tuple[DataFrame, mixture.C
 
 def shots_gmm_save(spark: SparkSession, folder: str) -> DataFrame:
     """Two-component full-covariance mixture of the unit shots, saved; weight and mean per component."""
-    _, comp, _ = save_mixture(spark, folder)
+    prepared, comp, _ = save_mixture(spark, folder)
+    prepared.unpersist()
     rows = [(c, float(comp.weights[c]), comp.full_mean(c).tolist()) for c in range(comp.k)]
     return spark.createDataFrame(rows, "component int, weight double, mean array<double>")
 
@@ -173,6 +178,8 @@ def _pca_mixture(spark: SparkSession, folder: str):
     prepared = _unit(spark, folder)
     loadings, _ = pca.sparse_components(prepared, SHOT_WIDTH, PCA_DIMS)
     projected = pca.project_sparse(prepared, loadings).withColumn("reduced", array_to_vector("projected")).persist()
+    projected.count()
+    prepared.unpersist()
     cluster.check_mixture_memory(spark, PCA_DIMS, K)
     model = cluster.gaussian_mixture(K, 100, 0.01, SEED).setFeaturesCol("reduced").fit(projected)
     return projected, model
@@ -184,13 +191,15 @@ def shots_pca_gmm(spark: SparkSession, folder: str) -> DataFrame:
     members = cluster.mixture_memberships(model, projected, "reduced")
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n_rows"))
     weights = spark.createDataFrame([(i, float(w)) for i, w in enumerate(model.weights)], "component int, weight double")
-    return weights.join(sizes, "component", "left").select(
+    report = weights.join(sizes, "component", "left").select(
         "component", "weight", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
+    return small_result(report, projected)
 
 
 def gmm_components(spark: SparkSession, folder: str) -> DataFrame:
     """Weight, mean and covariance entries of the 4-dimensional mixture's components."""
-    _, model = _pca_mixture(spark, folder)
+    projected, model = _pca_mixture(spark, folder)
+    projected.unpersist()
     return cluster.component_table(spark, model)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mlyard.functions import labels
 from mlyard.operators import linear, metrics, pca, split, trees, tuning
 from mlyard.operators.songs import feature_array, prepared_songs, valid_songs
-from mlyard.session import spread
+from mlyard.session import small_result, spread
 from mlyard.sources.tables import TIMBRE_FEATURES, songs
 
 SEED = 11
@@ -131,6 +131,7 @@ def timbre_pca_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Loadings and explained-variance ratio of the top 45 components of the valid rows."""
     prepared = era_prepared(spark, folder)
     comps = pca.fit_components(prepared, PCA_K)
+    prepared.unpersist()
     return pca.loadings_table(spark, comps, TIMBRE_FEATURES)
 
 
@@ -151,6 +152,7 @@ def era_logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of one logistic regression of the era label on the training songs."""
     prepared = era_prepared(spark, folder)
     model = linear.logistic(0.01, 10, FIT_THRESHOLD).fit(_train(prepared))
+    prepared.unpersist()
     return linear.coefficient_table(spark, model, TIMBRE_FEATURES)
 
 
@@ -160,7 +162,10 @@ def fit_year_ridge(prepared: DataFrame, reg_param: float = 0.01):
 
 def year_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of one ridge regression of the year on the training songs."""
-    return linear.coefficient_table(spark, fit_year_ridge(year_prepared(spark, folder)), TIMBRE_FEATURES)
+    prepared = year_prepared(spark, folder)
+    model = fit_year_ridge(prepared)
+    prepared.unpersist()
+    return linear.coefficient_table(spark, model, TIMBRE_FEATURES)
 
 
 def _era_gbt(step: float = 0.1, bins: int = 32) -> GBTRegressor:
@@ -169,7 +174,9 @@ def _era_gbt(step: float = 0.1, bins: int = 32) -> GBTRegressor:
 
 def era_gbt_regress(spark: SparkSession, folder: str) -> DataFrame:
     """One boosted-tree ensemble on the 0/1 era label: weight, depth and size of each tree."""
-    model = _era_gbt().fit(_train(era_prepared(spark, folder)))
+    prepared = era_prepared(spark, folder)
+    model = _era_gbt().fit(_train(prepared))
+    prepared.unpersist()
     return trees.ensemble_table(spark, model)
 
 
@@ -216,17 +223,22 @@ def _logistic_cv(prepared: DataFrame) -> tuple[DataFrame, tuning.Tuned]:
 
 def era_logistic_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Era classifier tuned over regParam {0.1, 0.01} on 3 keyed folds; train and test AUC."""
-    return _logistic_cv(era_prepared(spark, folder))[0]
+    prepared = era_prepared(spark, folder)
+    return small_result(_logistic_cv(prepared)[0], prepared)
 
 
 def era_logistic_pca_cv(spark: SparkSession, folder: str) -> DataFrame:
     """As ``era_logistic_cv`` on the 45 components fitted on all valid rows."""
-    return _logistic_cv(_with_projection(era_prepared(spark, folder)))[0]
+    prepared = era_prepared(spark, folder)
+    projected = _with_projection(prepared)
+    return small_result(_logistic_cv(projected)[0], projected, prepared)
 
 
 def cv_grid_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate of the era logistic search with its mean fold AUC and the choice."""
-    _, tuned = _logistic_cv(era_prepared(spark, folder))
+    prepared = era_prepared(spark, folder)
+    _, tuned = _logistic_cv(prepared)
+    prepared.unpersist()
     rows = [
         (float(c["regParam"]), float(c["threshold"]), float(m), i == tuned.best_index)
         for i, (c, m) in enumerate(zip(tuned.candidates, tuned.metrics))
@@ -247,7 +259,7 @@ def pca_scope_report(spark: SparkSession, folder: str) -> DataFrame:
     pipe = Pipeline(stages=[PCA(k=PCA_K, inputCol="features", outputCol="pca_features"), est])
     tuned = _tune(prepared, pipe, _logistic_grid(est), tuning.auc_evaluator())
     train_rows = _auc_report(prepared, tuned.best).select(F.lit("train").alias("scope"), "split", "n_rows", "auc")
-    return all_rows.unionByName(train_rows)
+    return small_result(all_rows.unionByName(train_rows), prepared)
 
 
 def _ridge_report(prepared: DataFrame, tuned: tuning.Tuned) -> DataFrame:
@@ -263,12 +275,15 @@ def _ridge_cv(prepared: DataFrame) -> DataFrame:
 
 def year_ridge_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Year regression tuned over regParam {0.1, 0.01}; train and test RMSE in years."""
-    return _ridge_cv(year_prepared(spark, folder))
+    prepared = year_prepared(spark, folder)
+    return small_result(_ridge_cv(prepared), prepared)
 
 
 def year_ridge_pca_cv(spark: SparkSession, folder: str) -> DataFrame:
     """As ``year_ridge_cv`` on the 45 components fitted on all valid rows."""
-    return _ridge_cv(_with_projection(year_prepared(spark, folder)))
+    prepared = year_prepared(spark, folder)
+    projected = _with_projection(prepared)
+    return small_result(_ridge_cv(projected), projected, prepared)
 
 
 def _gbt_cv(prepared: DataFrame) -> DataFrame:
@@ -285,11 +300,14 @@ def _gbt_cv(prepared: DataFrame) -> DataFrame:
 
 def era_gbt_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted regression trees on the 0/1 era label tuned over step size and bins."""
-    return _gbt_cv(era_prepared(spark, folder))
+    prepared = era_prepared(spark, folder)
+    return small_result(_gbt_cv(prepared), prepared)
 
 
 def era_gbt_pca_cv(spark: SparkSession, folder: str) -> DataFrame:
-    return _gbt_cv(_with_projection(era_prepared(spark, folder)))
+    prepared = era_prepared(spark, folder)
+    projected = _with_projection(prepared)
+    return small_result(_gbt_cv(projected), projected, prepared)
 
 
 def era_gbt_tree_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,6 +315,7 @@ def era_gbt_tree_dump(spark: SparkSession, folder: str) -> DataFrame:
     prepared = era_prepared(spark, folder)
     est = _era_gbt()
     tuned = _tune(prepared, est, _gbt_grid(est), tuning.rmse_evaluator())
+    prepared.unpersist()
     return trees.node_table(spark, tuned.best, TIMBRE_FEATURES)
 
 
@@ -330,7 +349,8 @@ def decision_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def confusion_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """tp/fp/tn/fn of the scored test songs at thresholds 0.55 and 0.2."""
-    return metrics.confusion_counts(_tuned_era_scores(spark, folder), "probability", "label", [0.55, 0.2])
+    return small_result(metrics.confusion_counts(_tuned_era_scores(spark, folder), "probability", "label",
+                                                 [0.55, 0.2]))
 
 
 # ------------------------------------------------------------ metrics
@@ -352,14 +372,14 @@ def rmse_exact(spark: SparkSession, folder: str) -> DataFrame:
     prepared = year_prepared(spark, folder)
     model = linear.ridge(0.01).fit(prepared)
     scored = model.transform(prepared)
-    return metrics.rmse_by(scored, "label", "prediction").select("n_rows", "rmse")
+    return small_result(metrics.rmse_by(scored, "label", "prediction").select("n_rows", "rmse"), prepared)
 
 
 def train_test_report(spark: SparkSession, folder: str) -> DataFrame:
     """The training-side ridge model's RMSE on both sides of the split."""
     prepared = year_prepared(spark, folder)
     scored = fit_year_ridge(prepared).transform(prepared)
-    return metrics.rmse_by(scored, "label", "prediction", ["split"])
+    return small_result(metrics.rmse_by(scored, "label", "prediction", ["split"]), prepared)
 
 
 def ridge_error_by_decade(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,11 +387,12 @@ def ridge_error_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     prepared = year_prepared(spark, folder)
     scored = fit_year_ridge(prepared).transform(prepared.filter(F.col("split") == "test"))
     err = F.col("prediction") - F.col("label")
-    return scored.groupBy((F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")).agg(
+    report = scored.groupBy((F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(err).alias("bias"),
     )
+    return small_result(report, prepared)
 
 
 

@@ -66,3 +66,19 @@ def spread(df, partition_bytes: int = PARTITION_BYTES):
     if df.rdd.getNumPartitions() < wanted:
         return df.repartition(wanted)
     return df
+
+
+def small_result(df, *cached, max_rows: int = 100_000):
+    """Materialise a report of bounded size and release the inputs cached for it.
+
+    Reports such as per-split metrics or per-cluster sizes have a handful of
+    rows; computing them once and dropping the cached training tables keeps a
+    long-lived session from accumulating cached data.
+    """
+    rows = df.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise ValueError(f"report has more than {max_rows} rows; it is not a small result")
+    out = df.sparkSession.createDataFrame(rows, df.schema)
+    for c in cached:
+        c.unpersist()
+    return out
