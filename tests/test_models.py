@@ -99,3 +99,26 @@ def test_subspace_iteration_matches_full_decomposition():
     assert np.allclose(w, ww[order], rtol=1e-10)
     for j in range(4):
         assert abs(abs(v[:, j] @ vv[:, order[j]]) - 1.0) < 1e-9
+
+
+def test_tree_dump_reproduces_predictions(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(200, 3))
+    y = (x[:, 0] + x[:, 1] * x[:, 2] > 0).astype(float)
+    df = spark.createDataFrame([(Vectors.dense(r), float(t)) for r, t in zip(x, y)], ["features", "label"])
+    model = trees.gbt_regressor(max_iter=4, max_depth=3, seed=11).fit(df)
+    nodes = trees.node_table(spark, model, ["a", "b", "c"]).collect()
+    by_tree = {}
+    for r in nodes:
+        by_tree.setdefault(r["tree"], {})[r["node"]] = r
+
+    def walk(tree, row):
+        node = by_tree[tree][0]
+        while not node["is_leaf"]:
+            nxt = node["left_node"] if row[node["feature_index"]] <= node["threshold"] else node["right_node"]
+            node = by_tree[tree][nxt]
+        return node["weight"] * node["prediction"]
+
+    preds = [r["prediction"] for r in model.transform(df).collect()]
+    for row, p in zip(x[:50], preds[:50]):
+        assert sum(walk(t, row) for t in by_tree) == pytest.approx(p, abs=1e-9)
