@@ -57,14 +57,18 @@ def estimated_bytes(df) -> int:
 def spread(df, partition_bytes: int = PARTITION_BYTES):
     """Give iterative work about one partition per ``partition_bytes`` of input.
 
-    Inputs that already have at least that many partitions are returned as
-    they are, so large tables are never shuffled here; a small input that
-    arrives as one file is split only when its size warrants it, since every
-    extra task costs each pass of an iterative fit a scheduling round.
+    A table about to be cached for an iterative fit keeps its partitioning
+    for every pass, and a cached plan is not re-partitioned by adaptive
+    execution, so the count is set here from the size estimate: too few
+    partitions are split with a shuffle, too many are merged without one.
+    Every extra task costs each pass of an iterative fit a scheduling round.
     """
     wanted = max(1, -(-estimated_bytes(df) // partition_bytes))
-    if df.rdd.getNumPartitions() < wanted:
+    have = df.rdd.getNumPartitions()
+    if have < wanted:
         return df.repartition(wanted)
+    if have > wanted:
+        return df.coalesce(wanted)
     return df
 
 
