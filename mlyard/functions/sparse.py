@@ -8,6 +8,8 @@ that ``pyspark.ml`` estimators need; Spark SQL has no constructor for it.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,13 +71,23 @@ def squared_norm(val: Column | str) -> Column:
     return F.aggregate(_c(val), F.lit(0.0), lambda acc, x: acc + x * x)
 
 
+def literal_array(values, element_type: str = "double") -> Column:
+    """A constant array built from one JSON literal.
+
+    Parsing a constant is folded once by the optimizer, so the plan holds a
+    single array value instead of one literal expression per element.
+    """
+    cast = float if element_type == "double" else int
+    return F.from_json(F.lit(json.dumps([cast(v) for v in values])), f"array<{element_type}>")
+
+
 def dot_dense(indices: Column | str, values: Column | str, dense: list[float]) -> Column:
     """Dot product of a sparse row (0-based indices) with a small dense vector.
 
-    The dense vector becomes a literal in the plan, so its length must be
+    The dense vector becomes a constant in the plan, so its length must be
     bounded (a model centre or mean, never data-sized).
     """
-    centre = F.array(*[F.lit(float(x)) for x in dense])
+    centre = literal_array(dense)
     pairs = F.arrays_zip(_c(indices).alias("i"), _c(values).alias("v"))
     return F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + p["v"] * F.element_at(centre, p["i"] + 1))
 
