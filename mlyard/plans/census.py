@@ -266,7 +266,7 @@ def income_chain_fit_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # Independent statements of what the simpler jobs return, for DuckDB over the
 # raw tables registered under their own names.
 

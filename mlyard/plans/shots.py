@@ -203,7 +203,7 @@ def gmm_components(spark: SparkSession, folder: str) -> DataFrame:
     return cluster.component_table(spark, model)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # Independent statements of what the simpler jobs return, for DuckDB over the
 # raw tables registered under their own names.
 

@@ -22,6 +22,7 @@ def batch(spark, rows, path):
 def test_ingest_resumes_and_keeps_first_copy(spark):
     base = f"{shared_dir(spark)}/stream-test-{uuid.uuid4().hex}"
     source = f"{base}/source"
+    # Shot rows made up for the test: a repeat, a late re-send and two malformed rows.
     first = [
         (1, 1, t(0), t(1), 1.0, [1, 2], [1.0, 2.0]),
         (2, None, t(0), t(2), -1.0, [3], [1.0]),
