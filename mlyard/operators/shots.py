@@ -9,10 +9,6 @@ from mlyard.functions import sparse
 from mlyard.sources.tables import SHOT_WIDTH
 
 
-def mark_valid(df: DataFrame, width: int = SHOT_WIDTH) -> DataFrame:
-    return df.withColumn("_ok", sparse.well_formed("idx", "val", width))
-
-
 def quarantined(df: DataFrame, width: int = SHOT_WIDTH) -> DataFrame:
     return df.filter(~sparse.well_formed("idx", "val", width))
 

@@ -27,10 +27,6 @@ def valid_songs(songs: DataFrame) -> DataFrame:
     return songs.filter(song_is_valid())
 
 
-def quarantined_songs(songs: DataFrame) -> DataFrame:
-    return songs.filter(~song_is_valid())
-
-
 def feature_array(columns: list[str] = TIMBRE_FEATURES) -> Column:
     """The features as one array in source order; null when any is null."""
     return F.when(features_complete(columns), F.array(*[F.col(c).cast("double") for c in columns]))
