@@ -28,9 +28,17 @@ SWEEP_PARALLELISM = 4
 PCA_DIMS = 4
 
 
-def _unit(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
-    raw = shots(spark, folder, extra)
-    return spread(shot_ops.unit_vectors(raw, SHOT_WIDTH, extra)).persist()
+SHOT_FACTS = ["channel_id", "label"]
+
+
+def _unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit-length vectors of the distinct valid shots, with channel and label riding along.
+
+    Every k-means job starts from this same table, so fits (which depend on
+    the partitioning) and their assignments agree between jobs.
+    """
+    raw = shots(spark, folder, SHOT_FACTS)
+    return spread(shot_ops.unit_vectors(raw, SHOT_WIDTH, SHOT_FACTS)).persist()
 
 
 # ---------------------------------------------------------------- views
@@ -67,6 +75,7 @@ def shots_kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_kmeans(spark: SparkSession, folder: str) -> tuple[DataFrame, KMeansModel, str]:
+    """Fit k-means on the unit shot vectors and save it."""
     prepared = _unit(spark, folder)
     model = fit_kmeans(prepared)
     path = fresh_path(spark, "shots-kmeans")
@@ -131,12 +140,11 @@ def kmeans_cost(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_channel_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Reloaded k-means clusters crossed with broadcasting channel: counts and commercial share."""
     prepared, _, path = save_kmeans(spark, folder)
-    assigned = assign_with(KMeansModel.load(path), prepared).select("shot_id", "cluster")
-    facts = shot_ops.distinct_valid(shots(spark, folder, ["channel_id", "label"]), SHOT_WIDTH,
-                                    ["channel_id", "label"]).select("shot_id", "channel_id", "label")
+    assigned = assign_with(KMeansModel.load(path), prepared).select("cluster", "channel_id", "label")
     channels = read_table(spark, folder, "tv_channels", ["channel_id", "code"])
-    # The channel table is a small dimension; the planner broadcasts it by size.
-    joined = assigned.join(facts, "shot_id").join(channels, "channel_id", "left")
+    # Channel and label travel with each shot, so the only join is with the
+    # channel dimension, which the planner broadcasts by its size.
+    joined = assigned.join(channels, "channel_id", "left")
     report = joined.groupBy("cluster", "code").agg(
         F.count(F.lit(1)).alias("n_shots"),
         F.avg(F.when(F.col("label") == 1.0, 1.0).otherwise(0.0)).alias("commercial_share"),
