@@ -68,44 +68,63 @@ def project(df: DataFrame, comps: Components, features: str = "features", output
 MAX_GRAMIAN_WIDTH = 20_000
 
 
+def _gramian_fn():
+    def partial(rows):
+        n, s1, g = 0, None, None
+        for row in rows:
+            pos = np.asarray(row["pos"], dtype=int)
+            vals = np.asarray(row["values"], dtype=float)
+            if g is None:
+                size = row["m"]
+                s1, g = np.zeros(size), np.zeros((size, size))
+            n += 1
+            s1[pos] += vals
+            g[np.ix_(pos, pos)] += np.outer(vals, vals)
+        if g is not None:
+            yield n, s1, g
+
+    return partial
+
+
+def _add(a, b):
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return a[0] + b[0], a[1] + b[1], a[2] + b[2]
+
+
 def sparse_components(prepared: DataFrame, width: int, k: int,
                       indices: str = "indices", values: str = "values") -> tuple[np.ndarray, np.ndarray]:
     """Top-k principal axes of sparse rows as (d x k loadings, explained ratios).
 
-    The covariance is assembled from a distributed aggregation of the pairwise
-    products of each row's stored entries (upper triangle only), so zero
-    entries cost nothing; the result has at most width^2 / 2 entries and is
-    decomposed on the driver, restricted to the indices that occur.
+    Each task sums the outer products of its rows' stored entries into a dense
+    Gramian over the positions that occur (zero entries cost nothing); the
+    partial Gramians are combined in a tree on the executors, so the driver
+    receives one matrix of at most width^2 entries and extracts the top axes
+    by subspace iteration.
     """
+    from mlyard.operators.mixture import active_positions, with_positions
+
     if width > MAX_GRAMIAN_WIDTH:
         raise ValueError(f"width {width} is above {MAX_GRAMIAN_WIDTH}; the covariance would not fit the driver")
-    entries = prepared.select(F.explode(F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v"))).alias("e"))
-    n = prepared.count()
-    sums = {r["i"]: r["s"] for r in entries.groupBy(F.col("e.i").alias("i")).agg(F.sum("e.v").alias("s")).collect()}
-    pairs = prepared.select(F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v")).alias("es"))
-    pairs = pairs.select(F.explode("es").alias("a"), "es").select("a", F.explode("es").alias("b"))
-    gram = (pairs.filter(F.col("a.i") <= F.col("b.i"))
-            .groupBy(F.col("a.i").alias("i"), F.col("b.i").alias("j"))
-            .agg(F.sum(F.col("a.v") * F.col("b.v")).alias("s")))
-    active = sorted(sums)
-    pos = {ix: p for p, ix in enumerate(active)}
+    rows = prepared.select(F.col(indices).alias("indices"), F.col(values).alias("values"))
+    active = active_positions(rows)
     m = len(active)
-    g = np.zeros((m, m))
-    local = gram.toPandas()
-    a = np.array([pos[i] for i in local["i"]], dtype=int)
-    b = np.array([pos[j] for j in local["j"]], dtype=int)
-    g[a, b] = local["s"].to_numpy()
-    g[b, a] = local["s"].to_numpy()
-    mu = np.array([sums[ix] for ix in active]) / max(n, 1)
+    loadings = np.zeros((width, k))
+    explained = np.zeros(k)
+    if m == 0:
+        return loadings, explained
+    data = with_positions(rows, active, width).select("pos", "values", F.lit(m).alias("m"))
+    n, s1, g = data.rdd.mapPartitions(_gramian_fn()).treeAggregate(None, _add, _add, depth=2)
+    mu = s1 / n
     cov = (g - n * np.outer(mu, mu)) / max(n - 1, 1)
     w, v = top_eigenpairs(cov, k)
     total = float(np.trace(cov)) or 1.0
-    loadings = np.zeros((width, k))
     kk = min(k, m)
     loadings[active, :kk] = v[:, :kk]
     pick = np.abs(loadings).argmax(axis=0)
     signs = np.where(loadings[pick, np.arange(k)] < 0, -1.0, 1.0)
-    explained = np.zeros(k)
     explained[:kk] = np.clip(w[:kk], 0, None) / total
     return loadings * signs, explained
 
