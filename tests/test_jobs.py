@@ -103,3 +103,29 @@ def test_export_file_feeds_models(spark):
     report = {r["split"]: r for r in census.income_logistic_cv(spark, FOLDER).collect()}
     assert report["train"]["n_rows"] + report["test"]["n_rows"] == exported.count()
     assert exported.filter(F.col("income").isNull()).count() == 0
+
+
+def test_streams_agree_with_batch_jobs(spark):
+    from mlyard.plans import streams
+
+    batch = {r["shot_id"]: r["cluster"] for r in shots.kmeans_reload_score(spark, FOLDER).collect()}
+    streamed = {r["shot_id"]: r["cluster"] for r in streams.stream_assign_shots(spark, FOLDER).collect()}
+    assert streamed == batch
+
+    scored = streams.stream_score_census(spark, FOLDER).collect()
+    chain = {r["person_id"]: r["probability"] for r in census.income_chain_fit_score(spark, FOLDER).collect()}
+    common = [r for r in scored if r["person_id"] in chain]
+    assert common and all(r["probability"] == pytest.approx(chain[r["person_id"]], rel=1e-12) for r in common)
+    assert len(scored) == census.census_encode_export(spark, FOLDER).count()
+
+    coef = {r["term"]: r["coefficient"] for r in songs.year_ridge_fit(spark, FOLDER).collect()}
+    names = [f"avg{i:02d}" for i in range(1, 13)] + [f"cov{i:02d}" for i in range(1, 79)]
+    raw = {r["song_id"]: r for r in spark.read.parquet(f"{FOLDER}/song_timbre.parquet").collect()
+           if all(r[n] is not None for n in names)}
+    preds = streams.stream_score_timbre(spark, FOLDER).collect()
+    assert len(preds) == sum(1 for r in spark.read.parquet(f"{FOLDER}/song_timbre.parquet").collect()
+                             if all(r[n] is not None for n in names))
+    for p in preds[:50]:
+        row = raw[p["song_id"]]
+        expect = coef["intercept"] + sum(coef[n] * row[n] for n in names)
+        assert p["prediction"] == pytest.approx(expect, rel=1e-9)
