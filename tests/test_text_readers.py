@@ -29,11 +29,12 @@ def test_song_lines_quarantine_and_round_trip(spark, tmp_path):
 
 def test_census_lines_infer_types_and_keep_markers(spark, tmp_path):
     # Census-like lines made up for the test, with markers, padding and an empty field.
-    lines = ["39, State-gov, 77516, ?, NA, b , 10000000000", "50, , 83311, x, y, Mëxico, 2"]
+    lines = ["39, State-gov, 77516, ?, NA, b , 10000000000", "", "50, , 83311, x, y, Mëxico, 2"]
     df = text.read_census_lines(spark, write(str(tmp_path / "census"), lines), ["a", "b", "c", "d", "e", "f", "g"])
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "string", "int", "string", "string",
                                                                       "string", "bigint"]
     rows = df.orderBy("a").collect()
+    assert len(rows) == 2
     assert rows[0]["d"] == "?" and rows[0]["e"] == "NA" and rows[0]["f"] == "b "
     assert rows[1]["b"] is None and rows[1]["f"] == "Mëxico" and rows[1]["g"] == 2
 
