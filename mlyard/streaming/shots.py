@@ -36,13 +36,22 @@ def _first_copy_fn():
 
     def first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
+            for _ in batches:
+                pass
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
+        # Keep only the running earliest copy, so a shot re-sent very many
+        # times never has all its copies in memory at once.
+        best = None
+        for chunk in batches:
+            if chunk.empty:
+                continue
+            cand = chunk.loc[[chunk["received_at"].idxmin()]]
+            if best is None or cand["received_at"].iloc[0] < best["received_at"].iloc[0]:
+                best = cand
+        if best is None:
             return
-        first = rows.sort_values("received_at", kind="stable").head(1)
         state.update((True,))
-        yield first[columns]
+        yield best[columns]
 
     return first_copy
 
