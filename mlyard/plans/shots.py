@@ -24,7 +24,7 @@ SEED = 11
 K = 2
 KMEANS_ITER = 20
 SWEEP = list(range(2, 16))
-SWEEP_PARALLELISM = 4
+SWEEP_PARALLELISM = 7
 PCA_DIMS = 4
 
 
