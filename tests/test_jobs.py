@@ -129,3 +129,21 @@ def test_streams_agree_with_batch_jobs(spark):
         row = raw[p["song_id"]]
         expect = coef["intercept"] + sum(coef[n] * row[n] for n in names)
         assert p["prediction"] == pytest.approx(expect, rel=1e-9)
+
+
+def test_quantiles_within_rank_error_and_distinct_counts(spark):
+    rows = songs.timbre_quantiles_approx(spark, FOLDER).collect()
+    assert len(rows) == 91 * 5
+    for r in rows:
+        if r["column"] not in ("year", "avg01", "cov78"):
+            continue
+        below, equal, n = duck(
+            f"SELECT count(*) FILTER (WHERE {r['column']} < {r['value']}), "
+            f"count(*) FILTER (WHERE {r['column']} = {r['value']}), count({r['column']}) FROM song_timbre")[0]
+        target = r["p"] * n
+        assert below - 0.001 * n - 1 <= target <= below + equal + 0.001 * n + 1
+    approx = {r["column"]: r["approx_distinct"] for r in census.census_level_count_approx(spark, FOLDER).collect()}
+    exact = dict(duck("SELECT 'workclass', count(DISTINCT trim(workclass)) FROM census_records UNION ALL "
+                      "SELECT 'native_country', count(DISTINCT trim(native_country)) FROM census_records"))
+    for c, e in exact.items():
+        assert abs(approx[c] - e) <= 0.05 * e
