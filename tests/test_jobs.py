@@ -147,3 +147,15 @@ def test_quantiles_within_rank_error_and_distinct_counts(spark):
                       "SELECT 'native_country', count(DISTINCT trim(native_country)) FROM census_records"))
     for c, e in exact.items():
         assert abs(approx[c] - e) <= 0.05 * e
+
+
+def test_grid_table_and_binned_auc_laws(spark):
+    grid = songs.cv_grid_table(spark, FOLDER).collect()
+    assert sorted(r["reg_param"] for r in grid) == [0.01, 0.1]
+    chosen = [r for r in grid if r["chosen"]]
+    assert len(chosen) == 1 and chosen[0]["mean_auc"] == max(r["mean_auc"] for r in grid)
+    assert all(0.0 <= r["mean_auc"] <= 1.0 and r["threshold"] == 0.2 for r in grid)
+    exact = songs.auc_exact(spark, FOLDER).first()
+    binned = songs.auc_binned_approx(spark, FOLDER).first()
+    assert binned["n_rows"] == exact["n_pos"] + exact["n_neg"] == valid_song_count()
+    assert abs(binned["auc"] - exact["auc"]) <= 1e-3
