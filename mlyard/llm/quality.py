@@ -34,8 +34,8 @@ class Rule:
 RULES = (
     Rule("mean_word_length", 2.0, 20.0),
     Rule("symbol_ratio", 0.0, 0.1),
-    Rule("letter_ratio", 0.6, 1.0),
-    Rule("stop_word_ratio", 0.02, 0.9),
+    Rule("letter_ratio", 0.5, 1.0),
+    Rule("stop_word_ratio", 0.02, 1.1),
     Rule("duplicate_line_ratio", 0.0, 0.3),
     Rule("bullet_line_ratio", 0.0, 0.9),
     Rule("ellipsis_line_ratio", 0.0, 0.3),
@@ -80,7 +80,8 @@ def measures(text: Column, tokens: Column, lines: Column) -> dict[str, Column]:
         "n_symbols": left_by(f"[^{SYMBOLS}]+"),
         "n_dup_lines": n_lines - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(tokens),
-        "n_stop_words": F.size(F.filter(tokens, lambda w: F.lower(w).isin(STOP_WORDS))),
+        # One more, so that a short text that happens to have none is not judged by chance.
+        "n_stop_words_and_one": F.size(F.filter(tokens, lambda w: F.lower(w).isin(STOP_WORDS))) + 1,
         "n_letters": F.length(text) - left_by(r"\p{L}+"),
         "n_bullet_lines": share(r"^\s*[-*\u2022]"),
         "n_ellipsis_lines": share(r"(\.\.\.|\u2026)\s*$"),
@@ -94,7 +95,7 @@ RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbol_ratio": ("n_symbols", "word_chars"),
     "letter_ratio": ("n_letters", "word_chars"),
-    "stop_word_ratio": ("n_stop_words", "n_words"),
+    "stop_word_ratio": ("n_stop_words_and_one", "n_words"),
     "duplicate_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
