@@ -104,11 +104,11 @@ def mark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document inside benchmark passages, and the items they come from."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
     n_words = F.size(words(F.col("text"), BREAK_ANY_CASE)).cast("long")
+    docs = table(spark, folder, "documents").select("doc_id", "text", n_words.alias("n_words"))
     return mark(docs, table(spark, folder, "benchmark")).select(
         "doc_id",
-        n_words.alias("n_words"),
+        "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
