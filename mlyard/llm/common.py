@@ -65,17 +65,19 @@ def shingles(tokens: Column, length: int) -> Column:
 def connected(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph, as (node, component).
 
-    ``edges`` has the columns a and b. Each round draws a fresh random
-    priority for every node, hooks each node to its neighbour of lowest
-    priority if that is below its own, and contracts the graph. Random
-    priorities keep the hooked chains short, so a few rounds suffice also for
-    long paths. Only aggregates and key joins run, so a node with very many
+    ``edges`` has the columns a and b. Every node has a random priority, its
+    hash. Each round hooks a node to its neighbour of lowest priority, if that
+    is below its own, and contracts the graph. A star takes two rounds, and
+    random priorities keep chains short, so long paths take few. Only aggregates and key joins run, so a node with very many
     neighbours is never gathered in one task. The component is named by one
     of its nodes; nodes without an edge to another node are not returned.
     """
     kind = edges.schema["a"].dataType
     spark = edges.sparkSession
 
+    def rank(node: str) -> Column:
+        return F.struct(F.xxhash64(node).alias("p"), F.col(node).alias("n"))
+
     def tidy(df: DataFrame) -> DataFrame:
         ordered = df.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         return ordered.where(F.col("a") != F.col("b")).distinct()
@@ -83,11 +85,6 @@ def connected(edges: DataFrame) -> DataFrame:
     left = stored(tidy(edges), "edges")
     hooks: list[DataFrame] = []
     while not left.isEmpty():
-        step = F.lit(len(hooks))
-
-        def rank(node: str, step=step) -> Column:
-            return F.struct(F.xxhash64(F.col(node), step).alias("p"), F.col(node).alias("n"))
-
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         best = both.groupBy("a").agg(F.min(rank("b")).alias("m"))
         hook = stored(best.select(F.col("a").alias("node"), F.least(F.col("m"), rank("a"))["n"].alias("to")), "hooks")
