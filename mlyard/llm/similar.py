@@ -5,7 +5,8 @@ without comparing all pairs:
 
 * The shingles of a set are hashed into groups, and the counts of the groups
   are a point. Two sets share at most the sum of the coordinate minima of
-  their points, so distant points need no comparison.
+  their points, so distant points need no comparison. The parities of many finer
+  groups tighten the bound for the pairs that are left.
 * Sets are routed by their lowest shingle hashes and by size, so that alike
   sets meet. Where they meet, each one is first held against a few leaders, which
   joins large groups of copies at once. What is not yet joined is searched with
@@ -16,6 +17,7 @@ without comparing all pairs:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Groups that shingles are hashed into, the coordinates of a point.
 GROUPS = 64
+#: Finer groups of which only the parity of the count is kept. Where parities differ, so do the sets.
+BITS = 2_048
 #: Lowest shingle hashes that route a set. Sets that share 80 % of their shingles have none of
 #: these in common with a probability below 0.2 ** 16, or 1 in 10 ** 11, as rare as a hash collision.
 ROUTES = 16
@@ -47,7 +51,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def points(docs: DataFrame) -> DataFrame:
-    """doc_id, key, set size ``n``, lowest hashes and group counts of every document."""
+    """doc_id, key, set size ``n``, lowest hashes, group counts and parities of every document."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -55,10 +59,12 @@ def points(docs: DataFrame) -> DataFrame:
             rows["n"] = [len(s) for s in sets]
             rows["lowest"] = [s[:ROUTES] for s in sets]
             rows["point"] = [np.bincount((s >> 40) & (GROUPS - 1), minlength=GROUPS).astype(np.int32) for s in sets]
+            odd = np.array([np.bincount((s >> 20) & (BITS - 1), minlength=BITS) & 1 for s in sets], np.uint8).reshape(-1, BITS)
+            rows["parity"] = list(np.packbits(odd, axis=1).view(np.int64))
             yield rows
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return shingle_sets(docs.select("doc_id", "text")).mapInPandas(count, f"doc_id {kind}, key long, n long, lowest array<long>, point array<int>")
+    return shingle_sets(docs.select("doc_id", "text")).mapInPandas(count, f"doc_id {kind}, key long, n long, lowest array<long>, point array<int>, parity array<long>")
 
 
 def _shared(a: Column, b: Column) -> Column:
@@ -66,15 +72,21 @@ def _shared(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
 
 
+def _differing(a: Column, b: Column) -> Column:
+    """The fewest shingles that only one of two sets can have: the groups of unlike parity."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+
+
 def _enough(shared: Column, n: Column, m: Column) -> Column:
     return 100 * shared >= PERCENT * (n + m - shared)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of text keys whose sets are alike, by bound and then in full."""
-    one, two = (sets.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("point").alias(f"p_{x}")) for x in "ab")
-    near = pairs.join(one, "a").join(two, "b")
-    near = near.where(_enough(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")) & _enough(_shared(F.col("p_a"), F.col("p_b")), F.col("n_a"), F.col("n_b")))
+    one, two = (sets.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("point").alias(f"p_{x}"), F.col("parity").alias(f"q_{x}")) for x in "ab")
+    n, m = F.col("n_a"), F.col("n_b")
+    most = (F.least(n, m), _shared(F.col("p_a"), F.col("p_b")), (n + m - _differing(F.col("q_a"), F.col("q_b"))) / 2)
+    near = pairs.join(one, "a").join(two, "b").where(reduce(lambda x, y: x & y, [_enough(k, n, m) for k in most]))
     near = stored(near.select("a", "b"), "near-sets")
     wanted = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     if wanted.count() <= BROADCAST_ROWS:
@@ -131,6 +143,11 @@ class PointTree:
         return self.order[one], self.order[two]
 
 
+def unlike_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The number of bits that differ in each row; signed numbers would be counted by their absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64)).sum(1, dtype=np.int64)
+
+
 def search(rows: DataFrame) -> DataFrame:
     """Pairs (a, b) with different ``part`` that meet on a route and pass the bound.
 
@@ -141,15 +158,18 @@ def search(rows: DataFrame) -> DataFrame:
 
     names = ("route", "key", "part", "n")
 
-    def tree(key: np.ndarray, part: np.ndarray, n: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def tree(key: np.ndarray, part: np.ndarray, n: np.ndarray, counts: np.ndarray, parity: np.ndarray) -> np.ndarray:
         one, two = PointTree(n, counts).pairs()
         new = part[one] != part[two]
-        return np.sort(np.stack([key[one][new], key[two][new]]), axis=0)
+        one, two = one[new], two[new]
+        most = (n[one] + n[two] - unlike_bits(parity[one], parity[two])) / 2
+        near = 100 * most >= PERCENT * (n[one] + n[two] - most)
+        return np.sort(np.stack([key[one][near], key[two][near]]), axis=0)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None  # the route that may go on in the next batch
         for rows in batches:
-            got = [*(rows[c].to_numpy() for c in names), np.stack(rows["point"])] if len(rows) else rest
+            got = [*(rows[c].to_numpy() for c in names), np.stack(rows["point"]), np.stack(rows["parity"])] if len(rows) else rest
             if got is None:
                 continue
             route, *data = got if rest is None or not len(rows) else map(np.concatenate, zip(rest, got, strict=True))
@@ -188,7 +208,7 @@ def similar(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     rows = stored(points(docs), "points")
-    sets = rows.where("n > 0").groupBy("key").agg(*[F.first(c).alias(c) for c in ("n", "lowest", "point")])
+    sets = rows.where("n > 0").groupBy("key").agg(*[F.first(c).alias(c) for c in ("n", "lowest", "point", "parity")])
     sets = stored(sets, "sets")
 
     # Alike sets differ in size by a quarter at most: they share a size class, or one's is the next.
@@ -211,7 +231,7 @@ def similar(docs: DataFrame) -> DataFrame:
         parts = stored(connected(links), "parts").withColumnRenamed("node", "key")
     placed = _placed(meeting, parts)
     mixed = placed.groupBy("route").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("route")
-    open_ = placed.join(mixed, "route").join(sets.select("key", "n", "point"), "key")
+    open_ = placed.join(mixed, "route").join(sets.select("key", "n", "point", "parity"), "key")
     more = verified(stored(search(open_), "candidates"), sets, docs)
 
     parts = connected(links.unionByName(more)).withColumnRenamed("node", "key")

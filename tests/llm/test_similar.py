@@ -79,3 +79,8 @@ def test_tree_finds_every_pair_within_the_bound():
     shared = np.minimum(counts[:, None], counts).sum(2)
     near = 100 * shared >= 80 * (sizes[:, None] + sizes - shared)
     assert got == {(i, j) for i, j in np.argwhere(near).tolist() if i < j} and len(got) == len(one)
+
+
+def test_unlike_bits_of_negative_numbers():
+    a, b = np.array([[-1, 0], [-2, 5]]), np.array([[0, 0], [-1, 5]])
+    assert similar.unlike_bits(a, b).tolist() == [64, 1]
