@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import hmac
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlyard.llm.common import stored, table
@@ -90,6 +90,16 @@ def replaced(text: str | None, key: bytes, length: int) -> str | None:
     return text and ENTITIES.sub(lambda m: stand_in(m.lastgroup, m.group(), text[max(0, m.start() - 5) : m.start()], key, length), text)
 
 
+def _made_up(key: bytes, length: int) -> Callable[..., Column]:
+    """The e-mail address or surname that stands for an entity."""
+
+    @F.pandas_udf("string")
+    def made(kinds: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series([stand_in(k, v, "", key, length).split(" ")[-1] for k, v in zip(kinds, values, strict=True)], dtype=object)
+
+    return made
+
+
 def name_length(docs: DataFrame, key: bytes) -> int:
     """The shortest made-up names that keep all entities of the corpus distinct.
 
@@ -106,16 +116,9 @@ def name_length(docs: DataFrame, key: bytes) -> int:
     found = docs.select(F.explode(named("text")).alias("e")).select("e.kind", "e.value").distinct()
     found = stored(found, "entities")
     length = 6
-    while True:
-
-        @F.pandas_udf("string")
-        def made(kinds: pd.Series, values: pd.Series, length: int = length) -> pd.Series:
-            return pd.Series([stand_in(k, v, "", key, length).split(" ")[-1] for k, v in zip(kinds, values, strict=True)], dtype=object)
-
-        met = found.groupBy("kind", made("kind", "value").alias("made")).count().where("count > 1")
-        if met.isEmpty():
-            return length
+    while not found.groupBy("kind", _made_up(key, length)("kind", "value").alias("made")).count().where("count > 1").isEmpty():
         length += 1
+    return length
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:

@@ -19,6 +19,24 @@ def test_compact_windows_cover_every_run_once():
             assert [w for w in found if w[0] <= a and b - 1 <= w[2] and a <= w[1] < b] == [w for w in found if w[1] == at]
 
 
+def test_texts_of_one_word_have_few_signatures():
+    same = np.full(200_000, 7, np.int64)
+    assert 0 < len(passages.signatures(same)) <= 2 * len(passages.HASHES)
+    assert len(passages.signatures(same[: passages.LENGTH - 1])) == len(passages.signatures(same[:0])) == 0
+
+
+def test_passages_beside_common_phrases(spark):
+    rng = random.Random(4)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    phrase = text(20)
+    docs = {i: text(90) + phrase + text(90) for i in range(30)}  # a phrase alone is no passage
+    for i in range(40, 80, 2):  # but it may lie within one
+        passage = text(20) + phrase + text(20)
+        docs |= {i: text(50) + passage + text(30), i + 1: text(20) + passage + text(60)}
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    assert {(r["doc_id"], r["start"], r["end"]) for r in passages.repeated(rows).collect()} == {(i, 20 if i % 2 else 50, 80 if i % 2 else 110) for i in range(40, 80)}
+
+
 def test_repeated_passages(spark):
     rng = random.Random(2)
     text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
