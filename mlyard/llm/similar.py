@@ -59,8 +59,7 @@ def points(docs: DataFrame) -> DataFrame:
             rows["n"] = [len(s) for s in sets]
             rows["lowest"] = [s[:ROUTES] for s in sets]
             rows["point"] = [np.bincount((s >> 40) & (GROUPS - 1), minlength=GROUPS).astype(np.int32) for s in sets]
-            odd = np.array([np.bincount((s >> 20) & (BITS - 1), minlength=BITS) & 1 for s in sets], np.uint8).reshape(-1, BITS)
-            rows["parity"] = list(np.packbits(odd, axis=1).view(np.int64))
+            rows["parity"] = [np.packbits(np.bincount((s >> 20) & (BITS - 1), minlength=BITS) & 1).view(np.int64) for s in sets]
             yield rows
 
     kind = docs.schema["doc_id"].dataType.simpleString()
