@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 ERA_CUT = 1965
 NEGATIVE_INCOME = "<=50K"
+#: Everything that counts as white space around a value, no-break and other wide spaces included.
+WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def stripped(text: Column | str) -> Column:
+    """The text without white space at either end."""
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def known_year(year: Column | str = "year") -> Column:
@@ -36,4 +43,4 @@ def income_label(income: Column | str = "income", negative: str = NEGATIVE_INCOM
     Matching is case-sensitive, so ``<=50K.`` and ``<=50k`` are positives.
     """
     s = F.col(income) if isinstance(income, str) else income
-    return F.when(s.isNotNull(), (F.trim(s) != F.lit(negative)).cast("double"))
+    return F.when(s.isNotNull(), (stripped(s) != F.lit(negative)).cast("double"))

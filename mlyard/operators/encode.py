@@ -1,9 +1,9 @@
 """Categorical encoding of the census table.
 
 Level discovery is one aggregation over an unpivoted view of the categorical
-columns; only the (bounded, size-checked) vocabulary reaches the driver.
-Encoding is then a single projection of ``trim(col) == level`` tests, so the
-wide indicator table is produced without any join.
+columns. Sparse codes join the ranked levels as a table, so a column may have
+any number of them. The wide indicator table, which has a column for each
+level, is a single projection of equality tests.
 
 ``DummyCoder`` is a persistable ``Estimator``: it learns (or is given) the
 levels per column and drops one baseline level plus an unknown marker, like
@@ -23,6 +23,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mlyard.functions.labels import stripped
+from mlyard.session import fresh_path
 from mlyard.sources.tables import CENSUS_CATEGORICAL
 
 # Baseline level left out of each categorical column's indicators.
@@ -60,8 +62,6 @@ EXPORT_LEVELS = {
                        "United-States", "Vietnam", "Yugoslavia"],
 }
 
-MAX_LEVELS = 100_000
-
 
 def indicator_name(column: str, level: str) -> str:
     """``<column>_<level>`` with every run of non-alphanumerics turned into one ``_``."""
@@ -80,7 +80,7 @@ def level_counts(df: DataFrame, columns: list[str] = CENSUS_CATEGORICAL) -> Data
     A partial aggregation runs before the shuffle, so a level held by most rows
     costs one row per map task.
     """
-    long = unpivot(df.select(*columns), columns, []).select("column", F.trim("value").alias("level"))
+    long = unpivot(df.select(*columns), columns, []).select("column", stripped("value").alias("level"))
     return long.filter(F.col("level").isNotNull()).groupBy("column", "level").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -93,23 +93,19 @@ def ranked_levels(counts: DataFrame) -> DataFrame:
     return counts.withColumn("position", F.row_number().over(w))
 
 
-def approx_distinct_levels(df: DataFrame, columns: list[str], rsd: float = 0.02) -> DataFrame:
+def approx_distinct_levels(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
     """(column, approx_distinct) of trimmed non-null values, one pass, HyperLogLog++."""
-    wide = df.agg(*[F.approx_count_distinct(F.trim(c), rsd).alias(c) for c in columns])
+    wide = df.agg(*[F.approx_count_distinct(stripped(c), rsd).alias(c) for c in columns])
     rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("approx_distinct"))
                      for c in columns])
     return wide.select(F.inline(rows))
 
 
-def collect_vocabulary(counts: DataFrame, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted levels per column, refusing vocabularies above ``max_levels``."""
-    sizes = {r["column"]: r["n"] for r in counts.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = {c: n for c, n in sizes.items() if n > max_levels}
-    if too_big:
-        raise ValueError(f"vocabulary above {max_levels} levels: {too_big}")
-    vocab: dict[str, list[str]] = {c: [] for c in sizes}
+def collect_vocabulary(counts: DataFrame) -> dict[str, list[str]]:
+    """Sorted levels per column, for encodings that make one column of each level."""
+    vocab: dict[str, list[str]] = {}
     for r in counts.select("column", "level").collect():
-        vocab[r["column"]].append(r["level"])
+        vocab.setdefault(r["column"], []).append(r["level"])
     return {c: sorted(v) for c, v in vocab.items()}
 
 
@@ -125,32 +121,37 @@ def retained(vocab: dict[str, list[str]], baselines: dict[str, str] = BASELINES,
     return out
 
 
-def position_of(column: str, levels: list[str]) -> Column:
-    """1-based position of the trimmed value among ``levels``; null when absent."""
-    if not levels:
-        return F.lit(None).cast("int")
-    lookup = F.create_map(*[x for i, lv in enumerate(levels) for x in (F.lit(lv), F.lit(i + 1))])
-    return F.element_at(lookup, F.trim(F.col(column))).cast("int")
+def retained_levels(counts: DataFrame, baselines: dict[str, str] = BASELINES,
+                    unknown_dropped: list[str] = UNKNOWN_DROPPED) -> DataFrame:
+    """The same choice as ``retained`` on a table of levels."""
+    dropped = F.lit(False)
+    for c, level in baselines.items():
+        out = [level, UNKNOWN] if c in unknown_dropped else [level]
+        dropped = dropped | ((F.col("column") == c) & F.col("level").isin(out))
+    return counts.filter(~dropped)
+
 
+def sparse_codes(df: DataFrame, key: str, counts: DataFrame, columns: list[str] = CENSUS_CATEGORICAL) -> DataFrame:
+    """(key, column, position, n_levels): each row's single active indicator per column.
 
-def sparse_codes(df: DataFrame, key: str, vocab: dict[str, list[str]]) -> DataFrame:
-    """(key, column, position, n_levels): each row's single active indicator per column."""
-    parts = F.array(*[
-        F.struct(
-            F.lit(c).alias("column"),
-            position_of(c, levels).alias("position"),
-            F.lit(len(levels)).alias("n_levels"),
-        )
-        for c, levels in vocab.items()
-    ])
-    return df.select(F.col(key), F.inline(parts))
+    ``counts`` holds the levels (column, level) that have an indicator. They are
+    written to the shared folder first: the planner then knows their true size
+    when it picks the join, and can split a level that most rows hold.
+    """
+    path = fresh_path(df.sparkSession, "levels")
+    ranked_levels(counts).select("column", "level", F.col("position").cast("int")).write.parquet(path)
+    levels = df.sparkSession.read.parquet(path)
+    sizes = levels.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("n_levels"))
+    long = unpivot(df.select(key, *columns), columns, [key]).select(key, "column", stripped("value").alias("level"))
+    coded = long.join(levels, ["column", "level"], "left").join(F.broadcast(sizes), "column", "left")  # a row for each column
+    return coded.select(key, "column", "position", F.coalesce("n_levels", F.lit(0)).alias("n_levels"))
 
 
 def indicator_columns(vocab: dict[str, list[str]]) -> list[Column]:
     """One 0/1 int column per (column, level): trimmed value equals the level exactly."""
     cols = []
     for c, levels in vocab.items():
-        trimmed = F.trim(F.col(c))
+        trimmed = stripped(F.col(c))
         for lv in levels:
             cols.append(F.coalesce((trimmed == F.lit(lv)).cast("int"), F.lit(0)).alias(indicator_name(c, lv)))
     return cols

@@ -10,7 +10,7 @@ parallel and a small table of bucket totals supplies each bucket's offset.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
@@ -35,6 +35,12 @@ def _bucket_splits(counts: DataFrame, n_buckets: int) -> list[float]:
     return [float("-inf")] + cuts + [float("inf")]
 
 
+def area(wins: Column, n_pos: Column, n_neg: Column) -> Column:
+    """Won pairs over all pairs, null without one; the number of pairs may exceed a bigint."""
+    pairs = n_pos.cast("double") * n_neg
+    return F.when(pairs > 0, wins / pairs)
+
+
 def exact_auc(df: DataFrame, score: str, label: str, by: list[str] | None = None,
               n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact area under the ROC curve per group of ``by``.
@@ -68,7 +74,7 @@ def exact_auc(df: DataFrame, score: str, label: str, by: list[str] | None = None
     ]
     # Without groups a global aggregate still returns its one row on empty input.
     out = joined.groupBy(*keep).agg(*sums) if keep else joined.agg(*sums)
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos") * F.col("n_neg")))
+    auc = area(F.col("wins"), F.col("n_pos"), F.col("n_neg"))
     return out.select(*keep, "n_pos", "n_neg", auc.alias("auc"))
 
 
@@ -99,7 +105,7 @@ def binned_auc(df: DataFrame, score: str, label: str, n_bins: int = 1000, accura
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
     )
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos") * F.col("n_neg")))
+    auc = area(F.col("wins"), F.col("n_pos"), F.col("n_neg"))
     n_rows = F.coalesce(F.col("n_pos"), F.lit(0)) + F.coalesce(F.col("n_neg"), F.lit(0))
     return agg.select(n_rows.cast("bigint").alias("n_rows"), auc.alias("auc"))
 

@@ -69,12 +69,14 @@ def attach_indicator_block(spark: SparkSession, folder: str) -> DataFrame:
     the left join neither drops nor multiplies rows.
     """
     df = census(spark, folder)
-    trimmed = F.trim(F.first("workclass"))
+    trimmed = labels.stripped(F.first("workclass"))
     block = df.groupBy("person_id").agg(*[
         F.coalesce((trimmed == F.lit(lv)).cast("int"), F.lit(0)).alias(encode.indicator_name("workclass", lv))
         for lv in encode.EXPORT_LEVELS["workclass"]
     ])
-    return encode.attach_block(df, block, "person_id")
+    path = fresh_path(spark, "indicator-block")  # a plain table, so that the join can split a repeated key
+    block.write.parquet(path)
+    return encode.attach_block(df, spark.read.parquet(path), "person_id")
 
 
 def census_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,17 +88,13 @@ def census_levels(spark: SparkSession, folder: str) -> DataFrame:
 def census_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's active indicator among all levels found, per categorical column."""
     df = census(spark, folder)
-    vocab = encode.collect_vocabulary(encode.level_counts(df))
-    vocab = {c: vocab.get(c, []) for c in CENSUS_CATEGORICAL}
-    return encode.sparse_codes(df, "person_id", vocab)
+    return encode.sparse_codes(df, "person_id", encode.level_counts(df))
 
 
 def census_dummy_code(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's active indicator among the retained levels (baseline and ? dropped)."""
     df = census(spark, folder)
-    vocab = encode.collect_vocabulary(encode.level_counts(df))
-    kept = encode.retained({c: vocab.get(c, []) for c in CENSUS_CATEGORICAL})
-    return encode.sparse_codes(df, "person_id", kept)
+    return encode.sparse_codes(df, "person_id", encode.retained_levels(encode.level_counts(df)))
 
 
 def census_value_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +104,7 @@ def census_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n_rows"))
     known_sets = {c: encode.EXPORT_LEVELS[c] + [encode.BASELINES[c], encode.UNKNOWN] for c in CENSUS_CATEGORICAL}
     known_sets["income"] = ["<=50K", ">50K"]
-    trimmed = F.trim(F.col("value"))
+    trimmed = labels.stripped(F.col("value"))
     known = F.lit(False)
     for c, levels in known_sets.items():
         known = F.when(F.col("column") == c, trimmed.isin(levels)).otherwise(known)
@@ -115,7 +113,7 @@ def census_value_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_level_count_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog estimate (2 % standard error) of distinct trimmed levels per text column."""
+    """HyperLogLog estimate (1 % standard error) of distinct trimmed levels per text column."""
     return encode.approx_distinct_levels(census(spark, folder), APPROX_COLUMNS)
 
 
@@ -129,7 +127,7 @@ def encoded_table(df: DataFrame) -> DataFrame:
         "person_id",
         *[F.col(c).cast("double").alias(c) for c in CENSUS_NUMERIC],
         *[c.cast("double") for c in inds],
-        F.trim(F.col("income")).alias("income"),
+        labels.stripped(F.col("income")).alias("income"),
     )
 
 

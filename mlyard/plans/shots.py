@@ -114,7 +114,8 @@ def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     prepared.count()
 
     def cost(k: int) -> tuple[int, float]:
-        return k, float(fit_kmeans(prepared, k).summary.trainingCost)
+        centres = cluster.centres_of(fit_kmeans(prepared, k))
+        return k, float(cluster.nearest(prepared, centres).agg(F.sum("sq_dist")).first()[0])
 
     # Independent fits over one cached table; concurrent jobs overlap their
     # per-iteration scheduling latency, as tuning does for grid candidates.

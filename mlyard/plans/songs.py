@@ -97,13 +97,19 @@ def _long_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return df.unpivot([], NUMERIC_COLUMNS, "column", "value")
 
 
+def _every_column(spark: SparkSession, found: DataFrame) -> DataFrame:
+    """One row for each numeric column, also where the table is empty."""
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, NUMERIC_COLUMNS))).alias("column"))
+    return names.join(found, "column", "left")
+
+
 def timbre_column_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count, nulls, mean, sample standard deviation, min and max of every numeric column.
 
     One scan and one aggregation grouped by column name (91 groups).
     """
     x = F.col("value")
-    return _long_numeric(spark, folder).groupBy("column").agg(
+    found = _long_numeric(spark, folder).groupBy("column").agg(
         F.count(x).alias("n"),
         F.sum(F.when(x.isNull(), 1).otherwise(0)).cast("bigint").alias("n_null"),
         F.avg(x).alias("mean"),
@@ -111,6 +117,7 @@ def timbre_column_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.min(x).alias("min"),
         F.max(x).alias("max"),
     )
+    return _every_column(spark, found).fillna(0, ["n", "n_null"])
 
 
 def timbre_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
@@ -122,7 +129,8 @@ def timbre_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10
     q = _long_numeric(spark, folder).groupBy("column").agg(
         F.percentile_approx("value", QUANTILES, accuracy).alias("q")
     )
-    return q.select("column", F.inline(F.arrays_zip(probs.alias("p"), F.col("q").alias("value"))))
+    values = F.coalesce("q", F.array_repeat(F.lit(None).cast("double"), len(QUANTILES)))  # a column without values has none
+    return _every_column(spark, q).select("column", F.inline(F.arrays_zip(probs.alias("p"), values.alias("value"))))
 
 
 # ------------------------------------------------------------------------ PCA

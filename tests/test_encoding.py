@@ -39,15 +39,20 @@ def test_levels_positions_in_code_point_order(spark):
     assert got == [("Mexico", 1, 1), ("México", 2, 1), ("Private", 3, 2), ("private", 4, 1)]
 
 
-def test_vocabulary_cap(spark):
-    df = spark.range(50).select(F.col("id").cast("string").alias("c"))
-    with pytest.raises(ValueError):
-        encode.collect_vocabulary(encode.level_counts(df, ["c"]), max_levels=10)
+def test_column_with_very_many_levels(spark):
+    df = spark.range(150_000).select("id", F.format_string("%06d", "id").alias("c"))
+    codes = encode.sparse_codes(df, "id", encode.level_counts(df, ["c"]), ["c"])
+    assert codes.filter("position = id + 1 and n_levels = 150000").count() == codes.count() == 150_000
+
+
+def test_white_space_around_values(spark):
+    df = spark.createDataFrame([("\tPrivate\n",), ("\u00a0Private \u3000",), ("Private",), ("a b",)], "c string")
+    assert {r["level"]: r["n_rows"] for r in encode.level_counts(df, ["c"]).collect()} == {"Private": 3, "a b": 1}
 
 
 def test_sparse_codes_and_nulls(spark):
     df = spark.createDataFrame([(1, "x"), (2, None), (3, "y")], "id long, c string")
-    out = {r["id"]: (r["position"], r["n_levels"]) for r in encode.sparse_codes(df, "id", {"c": ["x", "y"]}).collect()}
+    out = {r["id"]: (r["position"], r["n_levels"]) for r in encode.sparse_codes(df, "id", encode.level_counts(df, ["c"]), ["c"]).collect()}
     assert out == {1: (1, 2), 2: (None, 2), 3: (2, 2)}
 
 

@@ -159,3 +159,21 @@ def test_grid_table_and_binned_auc_laws(spark):
     binned = songs.auc_binned_approx(spark, FOLDER).first()
     assert binned["n_rows"] == exact["n_pos"] + exact["n_neg"] == valid_song_count()
     assert abs(binned["auc"] - exact["auc"]) <= 1e-3
+
+
+def test_song_profiles_of_empty_and_null_columns(spark, tmp_path):
+    rows = songs.songs(spark, data_dir("sf0.001"))
+    rows.limit(0).write.parquet(str(tmp_path / "none" / "song_timbre.parquet"))
+    rows.withColumn("avg03", F.lit(None).cast("double")).write.parquet(str(tmp_path / "null" / "song_timbre.parquet"))
+    stats = songs.timbre_column_stats(spark, str(tmp_path / "none")).collect()
+    assert len(stats) == len(songs.NUMERIC_COLUMNS) and {(r["n"], r["n_null"], r["mean"]) for r in stats} == {(0, 0, None)}
+    cut = songs.timbre_quantiles_approx(spark, str(tmp_path / "null"))
+    assert [r["value"] for r in cut.where("column = 'avg03'").collect()] == [None] * len(songs.QUANTILES)
+
+
+def test_k_sweep_reports_the_cost_of_the_final_centres(spark):
+    cost = {r["k"]: r["cost"] for r in shots.kmeans_k_sweep(spark, data_dir("sf0.001")).collect()}
+    prepared = shots._unit(spark, data_dir("sf0.001"))
+    centres = np.array(shots.fit_kmeans(prepared, 5).clusterCenters())
+    rows = np.stack([r["features"].toArray() for r in prepared.select("features").collect()])
+    assert cost[5] == pytest.approx(((rows[:, None] - centres) ** 2).sum(2).min(1).sum())

@@ -37,6 +37,13 @@ def test_auc_matches_brute_force_with_ties_and_groups(spark, n_buckets):
         assert got[g] == pytest.approx(brute_auc(sub), abs=1e-12)
 
 
+def test_auc_of_billions_of_rows(spark):
+    n = 4 * 10**9
+    row = spark.sql(f"SELECT 0.75D * {n} * {n}D AS wins, {n}L AS n_pos, {n}L AS n_neg").select(
+        metrics.area(F.col("wins"), F.col("n_pos"), F.col("n_neg"))).first()
+    assert row[0] == pytest.approx(0.75)
+
+
 def test_auc_single_class_is_null(spark):
     df = spark.createDataFrame([(0.1, 1.0), (0.2, 1.0)], "score double, label double")
     row = metrics.exact_auc(df, "score", "label").first()
