@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from mlyard.llm.common import stored, table
 
-#: What counts as personal data; the first kind that matches at a place wins.
+#: What counts as personal data; the first kind that matches at a place wins. Matches are only
+#: tried where a word begins, so that the time stays in proportion to the text.
 ENTITIES = re.compile(
-    r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
-    r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
+    r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    r"|(?<!\w)(?:(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<card>(?<![\w.])(?:\d{4}[ -]?){3}\d{1,4}(?!\w))"
     r"|(?P<phone>(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\w)|(?<!\w)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w))"
     r"|(?P<name>(?<=\bMr\. )[^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?|(?<=\bMrs\. )[^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?"
-    r"|(?<=\bг-н )[^\W\d_]+|(?<=\bг-жа )[^\W\d_]+)"
+    r"|(?<=\bг-н )[^\W\d_]+|(?<=\bг-жа )[^\W\d_]+))"
 )
 
 #: First names by script and gender, and the syllables of surnames.
@@ -85,9 +86,11 @@ def entities(text: str | None) -> list[tuple[str, str]]:
     return [(m.lastgroup, m.group()) for m in ENTITIES.finditer(text or "")]
 
 
-def replaced(text: str | None, key: bytes, length: int) -> str | None:
-    """The text with every entity replaced; a null text stays null."""
-    return text and ENTITIES.sub(lambda m: stand_in(m.lastgroup, m.group(), text[max(0, m.start() - 5) : m.start()], key, length), text)
+def replaced(text: str | None, key: bytes, length: int) -> tuple[str | None, int]:
+    """The text with every entity replaced, and how many were; a null text stays null."""
+    if not text:
+        return text, 0
+    return ENTITIES.subn(lambda m: stand_in(m.lastgroup, m.group(), text[max(0, m.start() - 5) : m.start()], key, length), text)
 
 
 def _made_up(key: bytes, length: int) -> Callable[..., Column]:
@@ -133,7 +136,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     @F.pandas_udf("text string, n int")
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame({"text": pd.Series([replaced(t, key, length) for t in texts], dtype=object), "n": [len(entities(t)) for t in texts]})
+            done = [replaced(t, key, length) for t in texts]
+            yield pd.DataFrame({"text": pd.Series([t for t, _ in done], dtype=object), "n": [n for _, n in done]})
 
     done = docs.withColumn("_clean", clean("text"))
     return done.withColumns({"text": F.col("_clean.text"), "replaced": F.col("_clean.n")}).drop("_clean")

@@ -55,7 +55,8 @@ LETTER = "Mrs. Jane Miller (jane@home.example.org, +1 (743) 555-3824) wrote to M
 
 
 def test_stand_ins_keep_format_and_identity():
-    out = surrogates.replaced(LETTER, b"k", 6)
+    out, n = surrogates.replaced(LETTER, b"k", 6)
+    assert n == len(surrogates.entities(LETTER)) == 7 and surrogates.replaced(None, b"k", 6) == (None, 0)
     assert not any(v in out for _, v in surrogates.entities(LETTER))
     shape = lambda t: re.sub(r"\d+", "0", re.sub(r"[^\W\d_]+", "a", t))
     assert [k for k, _ in surrogates.entities(out)] == [k for k, _ in surrogates.entities(LETTER)]
