@@ -32,9 +32,10 @@ RECORD = "record_id string, record_type string, target_uri string, refers_to str
 
 
 def train_dictionary(records: DataFrame) -> bytes:
-    """A dictionary from a bounded sample of payloads; few or tiny samples give a plain one."""
+    """A dictionary from a bounded random sample of payloads; few or tiny samples give a plain one."""
     head = F.substring("payload", 1, SAMPLE_BYTES)
-    rows = records.where(F.length("payload") > 0).select(head.alias("p")).orderBy(F.xxhash64("p")).limit(SAMPLES).collect()
+    draw = F.xxhash64("record_key", "target_uri")
+    rows = records.where(F.length("payload") > 0).select(head.alias("p"), draw.alias("draw")).orderBy("draw").limit(SAMPLES).collect()
     samples = [bytes(r["p"]) for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -140,10 +141,13 @@ def frames(data: memoryview) -> Iterator[tuple[int, memoryview]]:
 
 
 def write_archives(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
-    """Write records, as ``with_revisits`` returns them, to archive files below ``path``.
+    """Write records (record_key, target_uri and payload) to archive files below ``path``.
 
-    Every file starts with the dictionary and holds one frame for each record.
-    Spark's own writer commits the files, so a repeated task leaves no part.
+    Equal payloads are stored once, see ``with_revisits``. Every file starts
+    with the dictionary and holds one frame for each record. Spark's own writer
+    commits the files, so a repeated task leaves no part. The dictionary and the
+    number of files come from the records as given, so payloads are moved
+    twice only: to find their copies, and to the files.
     """
     primer = train_dictionary(records)
     total = records.agg(F.coalesce(F.sum(F.length("payload")), F.lit(0))).first()[0]
@@ -156,7 +160,7 @@ def write_archives(records: DataFrame, path: str, file_bytes: int = FILE_BYTES)
                 yield pd.DataFrame({"value": lead + [packer.compress(encode_record(r)) for r in rows.itertuples(index=False)]})
                 lead = []
 
-    spread = records.repartition(total // file_bytes + 1)
+    spread = with_revisits(records).repartition(total // file_bytes + 1)
     packed = spread.mapInPandas(pack, "value binary").select(F.col("value").cast("string"))
     packed.write.option("lineSep", SEPARATOR).text(path)
 
@@ -190,7 +194,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     records = pages.select(F.col("page_id").alias("record_key"), F.col("url").alias("target_uri"), F.col("html").cast("binary").alias("payload"))
     path = fresh_path(spark, "archives")
-    write_archives(with_revisits(records), path)
+    write_archives(records, path)
     kind = pages.schema["page_id"].dataType
     return read_archives(spark, path).select(
         F.col("record_id").cast(kind).alias("page_id"),
