@@ -40,6 +40,8 @@ ROUTES = 16
 LEADERS, TURNS = 4, 2
 #: Points in a leaf of the R-tree, and points searched as one tree.
 LEAF, TREE = 16, 1_024
+#: Alike sets have fewer routes in common with a probability of 1 in 10 ** 9. Equal sets of one shingle have two.
+COMMON = 2
 #: Keys of texts up to this number (8 bytes each) are broadcast to pick the texts to verify.
 BROADCAST_ROWS = 4_000_000
 
@@ -147,12 +149,45 @@ def unlike_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count((a ^ b).view(np.uint64)).sum(1, dtype=np.int64)
 
 
+def split_routes(meeting: DataFrame) -> DataFrame:
+    """Routes of about ``TREE`` sets at most, on which all alike sets of different parts still meet.
+
+    ``meeting`` has route, key and part. A route with more sets is one that
+    very common shingles lead to. Alike sets have ``COMMON`` routes at least in
+    common, so a set with fewer large routes meets its partners on a small one
+    and leaves the large ones. The others are dealt into blocks, and each pair
+    of blocks becomes a route. The largest part of a route has its own blocks,
+    which need not meet each other.
+    """
+    sizes = meeting.groupBy("route", "part").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("route").agg(F.sum("n").alias("n"), F.max_by("part", F.struct("n", "part")).alias("main"))
+    large = stored(sizes.where(F.col("n") > TREE).select("route", "main"), "large-routes")
+    small = meeting.join(large, "route", "left_anti")
+    held = stored(meeting.join(large, "route").withColumn("own", F.col("part") == F.col("main")).drop("main"), "on-large-routes")
+    stay = held.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON).select("key")
+    held = held.join(stay, "key", "left_semi")
+    blocks = held.groupBy("route").agg(*[F.ceil(2 * F.count_if(x) / TREE).cast("int").alias(c) for c, x in (("mains", F.col("own")), ("others", ~F.col("own")))])
+    dealt = held.join(stored(blocks.where("others > 0"), "blocks"), "route")
+    at = F.pmod(F.xxhash64("key", "route"), F.when(F.col("own"), F.col("mains")).otherwise(F.col("others"))).cast("int")
+
+    def numbers(n: Column) -> Column:
+        return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    def pair(kind: str, i: Column, j: Column) -> Column:
+        return F.xxhash64("route", F.lit(kind), i, j)
+
+    with_main = F.when(F.col("own"), F.transform(numbers(F.col("others")), lambda j: pair("main", F.col("at"), j)))
+    with_main = with_main.otherwise(F.transform(numbers(F.col("mains")), lambda i: pair("main", i, F.col("at"))))
+    with_other = F.transform(numbers(F.col("others")), lambda j: pair("other", F.least(j, "at"), F.greatest(j, "at")))
+    meets = F.when(F.col("own"), with_main).otherwise(F.concat(with_main, with_other))
+    return small.unionByName(dealt.withColumn("at", at).select(F.explode(meets).alias("route"), "key", "part"))
+
+
 def search(rows: DataFrame) -> DataFrame:
     """Pairs (a, b) with different ``part`` that meet on a route and pass the bound.
 
     Each task reads its routes in order and builds one tree for each, by size.
-    Of a route with more than ``TREE`` sets, overlapping runs are searched, so
-    memory stays bounded.
+    Routes come from ``split_routes``, so a tree stays small.
     """
 
     names = ("route", "key", "part", "n")
@@ -174,11 +209,7 @@ def search(rows: DataFrame) -> DataFrame:
             route, *data = got if rest is None or not len(rows) else map(np.concatenate, zip(rest, got, strict=True))
             edges = [0, *(np.flatnonzero(np.diff(route)) + 1).tolist()]
             out = [tree(*(x[a:b] for x in data)) for a, b in zip(edges, edges[1:], strict=False) if b - a > 1]
-            at = edges[-1]
-            while len(route) - at > TREE:
-                out.append(tree(*(x[at : at + TREE] for x in data)))
-                at += TREE // 2
-            rest = [x[at:] for x in (route, *data)]
+            rest = [x[edges[-1] :] for x in (route, *data)]
             if out:
                 yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["a", "b"]).drop_duplicates()
         if rest is not None and len(rest[0]) > 1:
@@ -230,7 +261,8 @@ def similar(docs: DataFrame) -> DataFrame:
         parts = stored(connected(links), "parts").withColumnRenamed("node", "key")
     placed = _placed(meeting, parts)
     mixed = placed.groupBy("route").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("route")
-    open_ = placed.join(mixed, "route").join(sets.select("key", "n", "point", "parity"), "key")
+    open_ = split_routes(stored(placed.join(mixed, "route"), "mixed-routes"))
+    open_ = open_.join(sets.select("key", "n", "point", "parity"), "key")
     more = verified(stored(search(open_), "candidates"), sets, docs)
 
     parts = connected(links.unionByName(more)).withColumnRenamed("node", "key")

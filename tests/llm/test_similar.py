@@ -50,21 +50,34 @@ def test_groups_of_the_tables(spark):
     check(spark, {r["doc_id"]: r["text"] for r in docs})
 
 
-def test_borderline_copies_and_odd_rows(spark):
-    """Many edited copies of one text, whose pairs lie on both sides of the limit."""
+def edited_copies(n):
+    """Edited copies of one text, whose pairs lie on both sides of the limit."""
     rng = random.Random(5)
     base = [f"w{rng.randrange(400)}" for _ in range(120)]
     texts = {}
-    for i in range(150):
+    for i in range(n):
         w = list(base)
         for _ in range(rng.randrange(1, 4)):
             w[rng.randrange(len(w))] = f"x{rng.randrange(10**6)}"
         texts[i] = " ".join(w)
+    return texts
+
+
+def test_borderline_copies_and_odd_rows(spark):
+    texts = edited_copies(150)
     odd = [None, "", " \n", "one", "ONE", "one two", "a b c d e", "A b c d E", "Été a", "été a"]
     texts |= {1000 + i: t for i, t in enumerate(odd)}
     check(spark, texts)
 
 
+def test_routes_of_many_sets_lose_no_pair(spark, monkeypatch):
+    """With tiny trees and one leader, most pairs are found between the blocks of large routes."""
+    for name, value in (("TREE", 12), ("LEADERS", 1), ("TURNS", 1)):
+        monkeypatch.setattr(similar, name, value)
+    short = ["".join(c.upper() if i >> k & 1 else c for k, c in enumerate("lorem")) for i in range(30)]
+    check(spark, edited_copies(120) | {1000 + i: t for i, t in enumerate(short)})
+
+
 def test_empty_table(spark):
     assert similar.similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
