@@ -31,6 +31,8 @@ EXCERPT = 60
 #: Long texts are scored piece by piece, because almost every n-gram occurs somewhere in them.
 PIECE = 1_000
 UNKNOWN = "und"
+#: Parts of a language in which the lowest hashes are found at once.
+SLICES = 64
 ROWS = 256
 
 
@@ -126,8 +128,9 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     A table without any such row raises a ValueError.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("h"))
-    order = Window.partitionBy("lang").orderBy("h")
-    first = rows.select("lang", "h").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    first = rows.select("lang", "h", F.pmod("h", F.lit(SLICES)).alias("slice")).distinct()
+    for keys in (("lang", "slice"), ("lang",)):  # first in slices, so that no task ranks most texts of a language
+        first = first.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy("h"))).where(F.col("n") <= per_language)
     last = first.groupBy("lang").agg(F.max("h").alias("last"))
     taken = rows.join(F.broadcast(last), "lang").where("h <= last").groupBy("lang", "h").agg(F.min("text").alias("text"))
     sample = sorted(taken.collect(), key=lambda r: (r["lang"], r["h"]))
