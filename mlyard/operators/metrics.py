@@ -13,7 +13,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+from mlyard.session import written
+
+#: Distinct scores that are sorted in one bucket, on average.
+SCORES_PER_BUCKET = 200_000
 
 
 def _score_counts(df: DataFrame, score: str, label: str, by: list[str]) -> DataFrame:
@@ -42,19 +45,20 @@ def area(wins: Column, n_pos: Column, n_neg: Column) -> Column:
 
 
 def exact_auc(df: DataFrame, score: str, label: str, by: list[str] | None = None,
-              n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              n_buckets: int | None = None) -> DataFrame:
     """Exact area under the ROC curve per group of ``by``.
 
     Returns ``by`` columns, ``n_pos``, ``n_neg`` and ``auc`` (null when a class
-    is empty). Labels are 1.0 for positives; anything else is a negative.
+    is empty). Labels are 1.0 for positives; anything else is a negative. The
+    number of buckets follows the number of distinct scores unless it is given.
     """
     keep = list(by or [])
     by = keep or ["_all"]
     if not keep:
         df = df.withColumn("_all", F.lit(0))
-    # Not cached: the final plan reuses the aggregation's exchange for both branches.
-    counts = _score_counts(df, score, label, by)
-    splits = _bucket_splits(counts, n_buckets)
+    # Written, so that the model behind the scores runs once for the buckets and the result.
+    counts = written(_score_counts(df, score, label, by))
+    splits = _bucket_splits(counts, n_buckets or counts.count() // SCORES_PER_BUCKET + 1)
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(counts)
 
     in_bucket = Window.partitionBy(*by, "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)

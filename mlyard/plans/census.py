@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from mlyard.functions import labels
 from mlyard.functions.keys import fold_of, split_side
 from mlyard.operators import encode, linear, metrics, split, trees, tuning
-from mlyard.session import fresh_path, small_result, spread
+from mlyard.session import fresh_path, written
 from mlyard.sources.tables import CENSUS_CATEGORICAL, CENSUS_NUMERIC, census
 
 SEED = 11
@@ -170,7 +170,7 @@ def _modelling_rows(exported: DataFrame) -> DataFrame:
         split_side("person_id", SEED).alias("split"),
         fold_of("person_id", SEED).alias("fold"),
     )
-    return spread(out).persist()
+    return out.persist()
 
 
 def assemble_encoded_vector(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +206,7 @@ def income_logistic_cv(spark: SparkSession, folder: str) -> DataFrame:
     grid = ParamGridBuilder().addGrid(est.threshold, [CHAIN_THRESHOLD]).addGrid(est.regParam, [0.1, 0.01]).build()
     tuned = _tune(rows, est, grid)
     reg = tuned.candidates[tuned.best_index]["regParam"]
-    return small_result(_auc_report(rows, tuned.best).withColumn("reg_param", F.lit(float(reg))), rows)
+    return written(_auc_report(rows, tuned.best).withColumn("reg_param", F.lit(float(reg))), rows)
 
 
 def income_gbt_cv(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +214,7 @@ def income_gbt_cv(spark: SparkSession, folder: str) -> DataFrame:
     rows = _modelling_rows(_exported(spark, folder))
     est = trees.gbt_classifier(seed=SEED)
     grid = ParamGridBuilder().addGrid(est.stepSize, [0.1]).build()
-    return small_result(_auc_report(rows, _tune(rows, est, grid).best), rows)
+    return written(_auc_report(rows, _tune(rows, est, grid).best), rows)
 
 
 def income_gbt_classify(spark: SparkSession, folder: str) -> DataFrame:

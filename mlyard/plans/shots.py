@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mlyard.operators import cluster, mixture, pca
 from mlyard.operators import shots as shot_ops
-from mlyard.session import fresh_path, small_result, spread
+from mlyard.session import fresh_path, written
 from mlyard.sources.tables import SHOT_WIDTH, read_table, shots
 
 SEED = 11
@@ -38,7 +38,7 @@ def _unit(spark: SparkSession, folder: str) -> DataFrame:
     the partitioning) and their assignments agree between jobs.
     """
     raw = shots(spark, folder, SHOT_FACTS)
-    return spread(shot_ops.unit_vectors(raw, SHOT_WIDTH, SHOT_FACTS)).persist()
+    return shot_ops.unit_vectors(raw, SHOT_WIDTH, SHOT_FACTS).persist()
 
 
 # ---------------------------------------------------------------- views
@@ -71,7 +71,7 @@ def shots_kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     prepared = _unit(spark, folder)
     model = fit_kmeans(prepared)
     assigned = cluster.nearest(prepared, cluster.centres_of(model))
-    return small_result(cluster.centre_table(spark, model, assigned), prepared)
+    return written(cluster.centre_table(spark, model, assigned), prepared)
 
 
 def save_kmeans(spark: SparkSession, folder: str) -> tuple[DataFrame, KMeansModel, str]:
@@ -90,7 +90,7 @@ def shots_kmeans_save(spark: SparkSession, folder: str) -> DataFrame:
     assigned = cluster.nearest(prepared, cluster.centres_of(loaded))
     report = cluster.cluster_sizes_and_cost(assigned).select(
         F.col("cluster").cast("int"), F.col("n_rows").cast("bigint"), "cost")
-    return small_result(report, prepared)
+    return written(report, prepared)
 
 
 def assign_with(model: KMeansModel, prepared: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def kmeans_cost(spark: SparkSession, folder: str) -> DataFrame:
     label_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("cluster") + 1)
     report = assigned.groupBy(label_of.alias("centre")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("sq_dist").alias("cost"))
-    return small_result(report, prepared)
+    return written(report, prepared)
 
 
 def cluster_channel_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +150,7 @@ def cluster_channel_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_shots"),
         F.avg(F.when(F.col("label") == 1.0, 1.0).otherwise(0.0)).alias("commercial_share"),
     )
-    return small_result(report, prepared)
+    return written(report, prepared)
 
 
 # ---------------------------------------------------------------- mixtures
@@ -161,7 +161,7 @@ def _mixture_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_mixture(spark: SparkSession, folder: str) -> tuple[DataFrame, mixture.Components, str]:
     """Fit the two-component full-covariance mixture (100 iterations at most, tolerance 0.01) and save it."""
-    rows = spread(_mixture_rows(spark, folder)).persist()
+    rows = _mixture_rows(spark, folder).persist()
     comp, _, _ = mixture.fit(spark, rows, SHOT_WIDTH, K, 100, 0.01, SEED)
     path = fresh_path(spark, "shots-mixture")
     mixture.save(spark, comp, path)
@@ -202,7 +202,7 @@ def shots_pca_gmm(spark: SparkSession, folder: str) -> DataFrame:
     weights = spark.createDataFrame([(i, float(w)) for i, w in enumerate(model.weights)], "component int, weight double")
     report = weights.join(sizes, "component", "left").select(
         "component", "weight", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
-    return small_result(report, projected)
+    return written(report, projected)
 
 
 def gmm_components(spark: SparkSession, folder: str) -> DataFrame:

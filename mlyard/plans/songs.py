@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mlyard.functions import labels
 from mlyard.operators import linear, metrics, pca, split, trees, tuning
 from mlyard.operators.songs import feature_array, prepared_songs, valid_songs
-from mlyard.session import small_result, spread
+from mlyard.session import written
 from mlyard.sources.tables import TIMBRE_FEATURES, songs
 
 SEED = 11
@@ -35,7 +35,7 @@ GBT_BINS = [40, 45]
 # ---------------------------------------------------------------- preparation
 
 def _prepared(spark: SparkSession, folder: str, label) -> DataFrame:
-    return spread(prepared_songs(songs(spark, folder), label, SEED)).persist()
+    return prepared_songs(songs(spark, folder), label, SEED).persist()
 
 
 def era_prepared(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,14 +232,14 @@ def _logistic_cv(prepared: DataFrame) -> tuple[DataFrame, tuning.Tuned]:
 def era_logistic_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Era classifier tuned over regParam {0.1, 0.01} on 3 keyed folds; train and test AUC."""
     prepared = era_prepared(spark, folder)
-    return small_result(_logistic_cv(prepared)[0], prepared)
+    return written(_logistic_cv(prepared)[0], prepared)
 
 
 def era_logistic_pca_cv(spark: SparkSession, folder: str) -> DataFrame:
     """As ``era_logistic_cv`` on the 45 components fitted on all valid rows."""
     prepared = era_prepared(spark, folder)
     projected = _with_projection(prepared)
-    return small_result(_logistic_cv(projected)[0], projected, prepared)
+    return written(_logistic_cv(projected)[0], projected, prepared)
 
 
 def cv_grid_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,7 +267,7 @@ def pca_scope_report(spark: SparkSession, folder: str) -> DataFrame:
     pipe = Pipeline(stages=[PCA(k=PCA_K, inputCol="features", outputCol="pca_features"), est])
     tuned = _tune(prepared, pipe, _logistic_grid(est), tuning.auc_evaluator())
     train_rows = _auc_report(prepared, tuned.best).select(F.lit("train").alias("scope"), "split", "n_rows", "auc")
-    return small_result(all_rows.unionByName(train_rows), prepared)
+    return written(all_rows.unionByName(train_rows), prepared)
 
 
 def _ridge_report(prepared: DataFrame, tuned: tuning.Tuned) -> DataFrame:
@@ -284,14 +284,14 @@ def _ridge_cv(prepared: DataFrame) -> DataFrame:
 def year_ridge_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Year regression tuned over regParam {0.1, 0.01}; train and test RMSE in years."""
     prepared = year_prepared(spark, folder)
-    return small_result(_ridge_cv(prepared), prepared)
+    return written(_ridge_cv(prepared), prepared)
 
 
 def year_ridge_pca_cv(spark: SparkSession, folder: str) -> DataFrame:
     """As ``year_ridge_cv`` on the 45 components fitted on all valid rows."""
     prepared = year_prepared(spark, folder)
     projected = _with_projection(prepared)
-    return small_result(_ridge_cv(projected), projected, prepared)
+    return written(_ridge_cv(projected), projected, prepared)
 
 
 def _gbt_cv(prepared: DataFrame) -> DataFrame:
@@ -309,13 +309,13 @@ def _gbt_cv(prepared: DataFrame) -> DataFrame:
 def era_gbt_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted regression trees on the 0/1 era label tuned over step size and bins."""
     prepared = era_prepared(spark, folder)
-    return small_result(_gbt_cv(prepared), prepared)
+    return written(_gbt_cv(prepared), prepared)
 
 
 def era_gbt_pca_cv(spark: SparkSession, folder: str) -> DataFrame:
     prepared = era_prepared(spark, folder)
     projected = _with_projection(prepared)
-    return small_result(_gbt_cv(projected), projected, prepared)
+    return written(_gbt_cv(projected), projected, prepared)
 
 
 def era_gbt_tree_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,7 +357,7 @@ def decision_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def confusion_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """tp/fp/tn/fn of the scored test songs at thresholds 0.55 and 0.2."""
-    return small_result(metrics.confusion_counts(_tuned_era_scores(spark, folder), "probability", "label",
+    return written(metrics.confusion_counts(_tuned_era_scores(spark, folder), "probability", "label",
                                                  [0.55, 0.2]))
 
 
@@ -380,14 +380,14 @@ def rmse_exact(spark: SparkSession, folder: str) -> DataFrame:
     prepared = year_prepared(spark, folder)
     model = linear.ridge(0.01).fit(prepared)
     scored = model.transform(prepared)
-    return small_result(metrics.rmse_by(scored, "label", "prediction").select("n_rows", "rmse"), prepared)
+    return written(metrics.rmse_by(scored, "label", "prediction").select("n_rows", "rmse"), prepared)
 
 
 def train_test_report(spark: SparkSession, folder: str) -> DataFrame:
     """The training-side ridge model's RMSE on both sides of the split."""
     prepared = year_prepared(spark, folder)
     scored = fit_year_ridge(prepared).transform(prepared)
-    return small_result(metrics.rmse_by(scored, "label", "prediction", ["split"]), prepared)
+    return written(metrics.rmse_by(scored, "label", "prediction", ["split"]), prepared)
 
 
 def ridge_error_by_decade(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,7 +400,7 @@ def ridge_error_by_decade(spark: SparkSession, folder: str) -> DataFrame:
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(err).alias("bias"),
     )
-    return small_result(report, prepared)
+    return written(report, prepared)
 
 
 

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-__all__ = ["shared_dir", "fresh_path", "table_path"]
+__all__ = ["shared_dir", "fresh_path", "table_path", "written"]
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,43 +46,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-PARTITION_BYTES = 32 << 20
+def written(df, *cached):
+    """Write a table once to the shared folder and read it back.
 
-
-def estimated_bytes(df) -> int:
-    """The optimizer's size estimate of a DataFrame's output (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread(df, partition_bytes: int = PARTITION_BYTES):
-    """Give iterative work about one partition per ``partition_bytes`` of input.
-
-    A table about to be cached for an iterative fit keeps its partitioning
-    for every pass, and a cached plan is not re-partitioned by adaptive
-    execution, so the count is set here from the size estimate: too few
-    partitions are split with a shuffle, too many are merged without one.
-    Every extra task costs each pass of an iterative fit a scheduling round.
-    """
-    wanted = max(1, -(-estimated_bytes(df) // partition_bytes))
-    have = df.rdd.getNumPartitions()
-    if have < wanted:
-        return df.repartition(wanted)
-    if have > wanted:
-        return df.coalesce(wanted)
-    return df
-
-
-def small_result(df, *cached, max_rows: int = 100_000):
-    """Materialise a report of bounded size and release the inputs cached for it.
-
-    Reports such as per-split metrics or per-cluster sizes have a handful of
-    rows; computing them once and dropping the cached training tables keeps a
-    long-lived session from accumulating cached data.
+    What it was computed from runs once, however often the table is used, and
+    inputs cached for it are released, so a long-lived session doesn't
+    accumulate cached data.
     """
-    rows = df.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"report has more than {max_rows} rows; it is not a small result")
-    out = df.sparkSession.createDataFrame(rows, df.schema)
+    path = fresh_path(df.sparkSession, "result")
+    df.write.parquet(path)
     for c in cached:
         c.unpersist()
-    return out
+    return df.sparkSession.read.schema(df.schema).parquet(path)

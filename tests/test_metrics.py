@@ -37,6 +37,14 @@ def test_auc_matches_brute_force_with_ties_and_groups(spark, n_buckets):
         assert got[g] == pytest.approx(brute_auc(sub), abs=1e-12)
 
 
+def test_auc_buckets_follow_the_scores(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "SCORES_PER_BUCKET", 7)
+    rnd = random.Random(9)
+    rows = [(float(rnd.randint(0, 90)), float(rnd.random() < 0.4)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "score double, label double")
+    assert metrics.exact_auc(df, "score", "label").first()["auc"] == pytest.approx(brute_auc(rows), abs=1e-12)
+
+
 def test_auc_of_billions_of_rows(spark):
     n = 4 * 10**9
     row = spark.sql(f"SELECT 0.75D * {n} * {n}D AS wins, {n}L AS n_pos, {n}L AS n_neg").select(
