@@ -35,7 +35,9 @@ def train_dictionary(records: DataFrame) -> bytes:
     """A dictionary from a bounded random sample of payloads; few or tiny samples give a plain one."""
     head = F.substring("payload", 1, SAMPLE_BYTES)
     draw = F.xxhash64("record_key", "target_uri")
-    rows = records.where(F.length("payload") > 0).select(head.alias("p"), draw.alias("draw")).orderBy("draw").limit(SAMPLES).collect()
+    drawn = records.where(F.length("payload") > 0).withColumn("draw", draw)
+    last = drawn.select("draw").orderBy("draw").limit(SAMPLES).agg(F.max("draw")).first()[0]  # numbers only, as every task sends its lowest
+    rows = drawn.where(F.col("draw") <= F.lit(last)).select(head.alias("p")).limit(SAMPLES).collect()
     samples = [bytes(r["p"]) for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -154,14 +156,18 @@ def write_archives(records: DataFrame, path: str, file_bytes: int = FILE_BYTES)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(primer), write_checksum=True)
-        lead = [struct.pack("<II", DICTIONARY, len(primer)) + primer]
+        for rows in batches:
+            yield pd.DataFrame({"value": [packer.compress(encode_record(r)) for r in rows.itertuples(index=False)]})
+
+    def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = [struct.pack("<II", DICTIONARY, len(primer)) + primer]
         for rows in batches:
             if len(rows):
-                yield pd.DataFrame({"value": lead + [packer.compress(encode_record(r)) for r in rows.itertuples(index=False)]})
-                lead = []
+                yield pd.DataFrame({"value": first + rows["value"].tolist()})
+                first = []
 
-    spread = with_revisits(records).repartition(total // file_bytes + 1)
-    packed = spread.mapInPandas(pack, "value binary").select(F.col("value").cast("string"))
+    frame = with_revisits(records).mapInPandas(pack, "value binary")  # compressed before they are dealt to the files
+    packed = frame.repartition(total // file_bytes + 1).mapInPandas(lead, "value binary").select(F.col("value").cast("string"))
     packed.write.option("lineSep", SEPARATOR).text(path)
 
 
