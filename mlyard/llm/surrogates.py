@@ -18,11 +18,14 @@ ENTITIES = re.compile(
     r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?<!\w)(?:(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<card>(?<![\w.])(?:\d{4}[ -]?){3}\d{1,4}(?!\w))"
-    r"|(?P<phone>(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\w)|(?<!\w)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w))"
+    r"|(?P<phone>(?<!\w)\+(?=(?:[ .()-]*\d){7})\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\w)|(?<!\w)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w))"
     r"|(?P<name>(?<=\bMr\. )[^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?|(?<=\bMrs\. )[^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?"
     r"|(?<=\bг-н )[^\W\d_]+|(?<=\bг-жа )[^\W\d_]+))"
 )
 
+#: The country codes of telephone numbers; none is the start of another.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
 #: First names by script and gender, and the syllables of surnames.
 FIRST = {
     ("latin", "m"): ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan"],
@@ -65,7 +68,7 @@ def stand_in(kind: str, value: str, before: str, key: bytes, length: int) -> str
             a, b = b, (a + _number(key, kind, turn, b)) % (1 << 16)
         return ".".join(str(x) for x in (a >> 8, a & 255, b >> 8, b & 255))
     if kind in ("card", "phone"):
-        keep = 1 if kind == "card" else len(re.match(r"\+?(\d*)", value)[1]) if value.startswith("+") else 0
+        keep = 1 if kind == "card" else COUNTRY.match(same).end() if value.startswith("+") else 0
         digits = iter(same[:keep] + permuted(same[keep:], key, kind))
         return re.sub(r"\d", lambda _: next(digits), value)
     script = "cyrillic" if re.search(r"[Ѐ-ӿ]", value) else "latin"

@@ -66,6 +66,17 @@ def test_stand_ins_keep_format_and_identity():
     assert len({surrogates.permuted(f"{i:04d}", b"k", "card") for i in range(10_000)}) == 10_000
 
 
+def test_telephone_numbers_keep_only_their_country_code():
+    # Numbers made up for the test.
+    for number, code in (("+14155550123", "+1"), ("+4915112 345678", "+49"), ("+351212345678", "+351"), ("+1 (415) 555-0123", "+1 ")):
+        out, n = surrogates.replaced(f"call {number} now", b"k", 6)
+        new = out[5:-4]
+        assert n == 1 and new.startswith(code) and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number)
+        assert sum(a != b for a, b in zip(new, number, strict=True)) > 4
+    assert surrogates.replaced("+14155550123", b"k", 6)[0] == re.sub(r"[^+\d]", "", surrogates.replaced("+1 (415) 555-0123", b"k", 6)[0])
+    assert surrogates.replaced("+100 points", b"k", 6) == ("+100 points", 0)
+
+
 def test_documents_without_their_personal_data(spark):
     docs = common.table(spark, data_dir("sf0.01"), "documents").select("doc_id", "text").withColumnRenamed("text", "old")
     rows = surrogates.pseudonymous_documents(spark, data_dir("sf0.01")).join(docs, "doc_id").collect()
