@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from mlyard.llm import common, passages, surrogates
+from mlyard.llm import common, mixing, passages, surrogates
 from tests.conftest import data_dir
 
 
@@ -94,3 +95,17 @@ def test_pipeline_on_the_tables(spark):
     assert set(docs.columns) < set(out.columns)
     assert 0 < out.select("doc_id").distinct().count() < docs.count()
     assert out.groupBy("doc_id", "epoch").count().where("count > 1").isEmpty()
+
+
+def test_pipeline_stages_with_missing_and_repeated_ids(spark):
+    text = lambda i: " ".join(f"w{i}x{k}" for k in range(20 + i))
+    texts = [(None, text(0)), (None, text(1)), (7, text(2)), (7, text(3)), (7, text(3)), (9, text(4)), (8, text(4)), (None, None)]
+    rows = [(i, t, "en", f"s{n % 2}", 0, n) for n, (i, t) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {corpus_pipeline.ROW} long")
+    kept = common.stored(corpus_pipeline.one_of_each(spark, docs, ""), "kept")
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([*texts[:4], (8, text(4)), (None, None)], key=str)
+    sizes = mixing.word_counts(kept.withColumn("doc_id", F.col(corpus_pipeline.ROW)))
+    wanted = sum(r["copies"] for r in mixing.mix(sizes).collect())
+    out = corpus_pipeline.mixed(spark, kept, "")
+    assert out.count() == wanted and out.groupBy("text", "epoch").count().where("count > 1").isEmpty()
+    assert out.where("doc_id is null and text is not null").count() > 0 and corpus_pipeline.ROW not in out.columns
