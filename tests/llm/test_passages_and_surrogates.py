@@ -38,6 +38,18 @@ def test_passages_beside_common_phrases(spark):
     assert {(r["doc_id"], r["start"], r["end"]) for r in passages.repeated(rows).collect()} == {(i, 20 if i % 2 else 50, 80 if i % 2 else 110) for i in range(40, 80)}
 
 
+def test_passages_around_a_frequent_long_phrase(spark):
+    rng = random.Random(5)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    phrase = text(45)  # too short for a passage
+    docs = {i: text(30) + phrase + text(30) for i in range(100)}
+    for i in range(100, 160, 2):
+        passage = text(5) + phrase + text(5)
+        docs |= {i: text(50) + passage + text(30), i + 1: text(20) + passage + text(60)}
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    assert {(r["doc_id"], r["start"], r["end"]) for r in passages.repeated(rows).collect()} == {(i, 20 if i % 2 else 50, 75 if i % 2 else 105) for i in range(100, 160)}
+
+
 def test_repeated_passages(spark):
     rng = random.Random(2)
     text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
