@@ -26,6 +26,20 @@ def test_texts_of_one_word_have_few_signatures():
     assert len(passages.signatures(same[: passages.LENGTH - 1])) == len(passages.signatures(same[:0])) == 0
 
 
+def test_edited_passages_share_a_signature():
+    rng = np.random.default_rng(6)
+    shingles = lambda n: rng.integers(-(2**63), 2**63, n)
+    for edited in (range(20, 25), range(18, 27)):  # one word changed, and 80 % of the shingles left
+        met = 0
+        for _ in range(500):
+            one = shingles(passages.LENGTH)
+            two = one.copy()
+            two[edited] = shingles(len(edited))
+            a, b = (passages.signatures(np.concatenate([shingles(60), x, shingles(60)])) for x in (one, two))
+            met += len(np.intersect1d(a, b)) > 0
+        assert met >= 0.99 * 500
+
+
 def test_passages_beside_common_phrases(spark):
     rng = random.Random(4)
     text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
