@@ -45,17 +45,41 @@ def canonical(url: Column) -> Column:
     return F.when(host_of(url) != "", F.concat(F.regexp_replace(host_of(url), r"^(www|m)\.", ""), page, tail))
 
 
+def without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/\.{1,2}$", "$0/"), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, x: F.when(x == "..", up(done)).when(x == ".", done).otherwise(F.concat(done, F.array(x))))
+    return F.when(path.rlike(r"/\.{1,2}(/|$)"), F.array_join(taken, "/")).otherwise(path)
+
+
+def resolved(link: Column, page: Column) -> Column:
+    """The full address of a link on the page at url ``page``; null where there is none, as for ``mailto:``."""
+    link = F.replace(F.trim(link), F.lit("&amp;"), F.lit("&"))
+    scheme, site = F.regexp_extract(page, r"^[^:/?#]+:", 0), F.regexp_extract(page, r"^[^:/?#]+://[^/?#]*", 0)
+    folder = F.concat(site, F.coalesce(F.nullif(F.regexp_extract(path_of(page), r"(?s)^.*/", 0), F.lit("")), F.lit("/")))
+    full = F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(link.rlike("^[^:]+://"), link))
+    full = full.when((site == "") | (link == "") | link.startswith("#"), None).when(link.startswith("//"), F.concat(scheme, link))
+    full = full.when(link.startswith("/"), F.concat(site, link)).when(link.startswith("?"), F.concat(site, path_of(page), link))
+    full = full.otherwise(F.concat(folder, link))
+    tail = F.regexp_extract(full, r"(?s)^[^?#]*(.*)$", 1)
+    return F.concat(F.regexp_extract(full, r"^[^:/?#]+://[^/?#]*", 0), without_dots(path_of(full)), tail)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Pairs (a, b) of plain urls that stand for one page.
+    """Pairs (a, b) of urls and plain forms that stand for one page.
 
-    A page is linked with its own plain form, with the address in its
-    ``<link rel="canonical">`` and with the target of a refresh redirect.
+    A page is linked with the address in its ``<link rel="canonical">`` and with
+    the target of a refresh redirect, and each of these urls with its own plain form.
     """
     tag = lambda name, mark: F.regexp_extract("html", rf"(?is)<{name}\b(?=[^>]*{mark})[^>]*>", 0)
     link = F.regexp_extract(tag("link", r"\brel\s*=\s*.?canonical"), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     jump = F.regexp_extract(tag("meta", r"\bhttp-equiv\s*=\s*.?refresh"), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    ends = F.explode(F.array(canonical(F.col("url")), link, jump))
-    return pages.select(F.col("url").alias("a"), ends.alias("b")).where("a is not null and b != '' and a != b").distinct()
+    targets = F.explode(F.filter(F.array(F.nullif(link, F.lit("")), F.nullif(jump, F.lit(""))), lambda x: x.isNotNull()))
+    targets = pages.select(F.col("url").alias("a"), targets.alias("b")).select("a", resolved(F.col("b"), F.col("a")).alias("b"))
+    targets = targets.where("b is not null").distinct()
+    plain = pages.select("url").unionByName(targets.select(F.col("b").alias("url"))).select(F.col("url").alias("a"), canonical(F.col("url")).alias("b"))
+    return targets.unionByName(plain).where("a is not null and b != '' and a != b").distinct()
 
 
 def rule_table(spark: SparkSession, rules=RULES) -> DataFrame:
@@ -82,16 +106,21 @@ def judge(urls: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
     """url, host, path, rule and verdict for each distinct url.
 
     The longest fitting rule decides. A url without a rule is blocked when an
-    alias, reached over any number of links, is blocked by a rule; an explicit
+    alias, reached over any number of links, is blocked by a rule, whether or not
+    the alias is among ``urls``; an explicit
     allow holds for its own url whatever its aliases are. Null urls and
     others without ``://`` have an empty host and path and are allowed.
     """
-    ruled = stored(apply_rules(urls.select("url").distinct(), rules), "ruled-urls")
+    links = stored(links, "url-links")
+    ends = links.select(F.explode(F.array("a", "b")).alias("url")).where("url like '%://%'")
+    every = urls.select("url", F.lit(True).alias("own")).unionByName(ends.select("url", F.lit(False).alias("own")))
+    every = stored(every.groupBy("url").agg(F.max("own").alias("own")), "all-urls")
+    ruled = stored(apply_rules(every, rules), "ruled-urls")
     groups = stored(connected(links), "url-groups")
     blocked = ruled.where("ruled = 'block'").join(groups, ruled.url == groups.node).select("component").distinct()
     spread = groups.join(blocked, "component").select(F.col("node").alias("url"), F.lit("block").alias("shared"))
     verdict = F.coalesce("ruled", "shared", F.lit("allow"))
-    return ruled.join(spread, "url", "left").select("url", "host", "path", "rule", verdict.alias("verdict"))
+    return ruled.where("own").join(spread, "url", "left").select("url", "host", "path", "rule", verdict.alias("verdict"))
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,6 +156,29 @@ def test_page_links(spark):
     assert {("http://www.a.org/p.html?utm_x=1#top", "a.org/p"), ("http://b.org/", "http://c.org/"), ("http://d.org/", "http://e.org/")} <= got
 
 
+def test_links_lead_to_blocked_pages_that_were_not_crawled(spark):
+    # Pages made up for the test.
+    link = '<link rel="canonical" href="{}">'.format
+    rows = [
+        ("http://a.org/1", link("https://shop.net/es/1"), "block"),
+        ("http://b.org/x/2", link("/"), "allow"),
+        ("http://shop.net/es/3", link("/"), "block"),
+        ("http://shop.net/", "", "block"),
+        ("http://c.org/4", link("http://www.d.org/p/?utm_source=y"), "block"),  # d.org/p by another name
+        ("https://d.org/p", link("//shop.net/fr/"), "block"),
+        ("http://e.org/5", link("mailto:me"), "allow"),
+    ]
+    pages = spark.createDataFrame([r[:2] for r in rows], "url string, html string")
+    got = {r["url"]: r["verdict"] for r in urls.judge(pages, urls.page_links(pages), urls.rule_table(spark)).collect()}
+    assert got == {u: v for u, _, v in rows}
+
+
+def test_links_are_resolved(spark):
+    want = {"/": "http://a.org/", "c?d=/../e": "http://a.org/x/c?d=/../e", "../c/./d": "http://a.org/c/d", "../../..": "http://a.org/", "?q": "http://a.org/x/y?q", "//b.org": "http://b.org", "https://b.org/../c": "https://b.org/c", "#top": None, "javascript:x": None}
+    made = spark.createDataFrame([(k, "http://a.org/x/y?z#w") for k in want], "link string, page string")
+    assert {r[0]: r[1] for r in made.select("link", urls.resolved(F.col("link"), F.col("page"))).collect()} == want
+
+
 def test_connected_components(spark):
     path = [(i, i + 1) for i in range(1, 60)]
     star = [(1000, 1000 + i) for i in range(1, 50)]
