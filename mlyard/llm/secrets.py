@@ -25,6 +25,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: What the novelty scan looks at, and the words that make its surroundings sensitive.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"auth|bearer|credential|passphrase|private|pwd|secret|session|signature|token|passw|[ _-]key\b", re.I | re.A)
+#: The words that a name is put together from.
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Characters before a candidate that must hold a sensitive word, and those on both sides that prime the compressor.
 NEAR, AROUND = 48, 400
 #: Share of a candidate's bytes that the primed compressor must still spend.
@@ -54,6 +56,24 @@ def novelty(candidate: str, around: str) -> float:
     return cost / len(candidate)
 
 
+def like_words(candidate: str) -> bool:
+    """Whether a string without digits falls into words of four letters or more on average.
+
+    The compressor cannot tell a long word that it has not met from a secret.
+    """
+    parts = WORDS.findall(candidate)
+    return not any(c.isdigit() for c in candidate) and sum(map(len, parts)) >= 4 * len(parts)
+
+
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text on both sides of a candidate, with other copies of it blanked out; they would explain it."""
+    word, more = text[start:end], AROUND + end - start  # room for copies that the border would cut
+    before, after = text[max(0, start - more) : start], text[end : end + more]
+    for part in {word, *(x for x in word.split("=") if len(x) >= 16)}:
+        before, after = (x.replace(part, " " * len(part)) for x in (before, after))
+    return before[-AROUND:] + after[:AROUND]
+
+
 def scan(text: str | None) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, start of the secret value) for each span, by start and kind."""
     if not text:
@@ -65,10 +85,9 @@ def scan(text: str | None) -> list[tuple[str, int, int, int]]:
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
         word = m.group()
-        mixed = any(c.isdigit() for c in word) and any(c.isalpha() for c in word)
-        if not mixed or not SENSITIVE.search(text, max(0, a - NEAR), a) or any(a < y and x < b for x, y in known):
+        if not any(c.isalpha() for c in word) or like_words(word) or not SENSITIVE.search(text, max(0, a - NEAR), a) or any(a < y and x < b for x, y in known):
             continue
-        if novelty(word, text[max(0, a - AROUND) : a] + text[b : b + AROUND]) >= NOVELTY:
+        if novelty(word, surroundings(text, a, b)) >= NOVELTY:
             found.append(("novel", a, b, a))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
