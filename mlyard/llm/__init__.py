@@ -13,4 +13,7 @@ job, a function of ``(spark, folder)``, that applies it to a whole table:
 * ``passages``      long passages repeated across documents
 * ``surrogates``    personal data replaced by consistent stand-ins
 * ``urls``          allow and block rules carried over redirects and aliases
+* ``repeats``       phrases that a text repeats over and over
+* ``neighbours``    nearest vectors by cosine, with vantage-point trees
+* ``dialogues``     common openings of conversations, as a prefix trie
 """

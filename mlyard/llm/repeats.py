@@ -33,8 +33,8 @@ BLOCKS = 1 << 20
 PRIME = 2**31 - 1
 BASE = 1_103_515_245
 
-FOUND = T.StructType.fromDDL("runs array<struct<start: bigint, length: bigint, period: bigint>>, text string")
-_RUNS = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "period")]))
+RUN = ("start", "length", "period")
+FOUND = T.StructType().add("runs", T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in RUN]))).add("text", "string")
 
 
 def stretches(words: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -116,7 +116,7 @@ def collapse(texts: pa.Array) -> pa.Array:
             kept[low + start + period : low + start + length] = False
     table = np.array(sorted(rows, key=lambda r: (r[0], r[1], r[3])), np.int64).reshape(-1, 4)
     ends = np.searchsorted(table[:, 0], np.arange(len(texts) + 1)).astype(np.int32)
-    structs = pa.StructArray.from_arrays([pa.array(table[:, i]) for i in (1, 2, 3)], fields=list(_RUNS.value_type))
+    structs = pa.StructArray.from_arrays([pa.array(table[:, i]) for i in (1, 2, 3)], RUN)
     left = np.concatenate([[0], np.cumsum(kept)])[first].astype(np.int32)
     joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(left), flat.filter(pa.array(kept))), " ")
     return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), structs), joined], ["runs", "text"])
