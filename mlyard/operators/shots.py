@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mlyard.functions import sparse
 from mlyard.sources.tables import SHOT_WIDTH
 
 
-def quarantined(df: DataFrame, width: int = SHOT_WIDTH) -> DataFrame:
-    return df.filter(~sparse.well_formed("idx", "val", width))
+def shot_problems(width: int = SHOT_WIDTH) -> list[Column]:
+    """What makes a row no sparse vector, for ``quarantine.checked``."""
+    return [
+        F.when(sparse.well_formed("idx", "val", width), F.lit(None).cast("string"))
+        .when(F.col("idx").isNull() | F.col("val").isNull(), F.lit("no features"))
+        .when(F.size("idx") != F.size("val"), F.format_string("%d indices for %d values", F.size("idx"), F.size("val")))
+        .otherwise(F.lit(f"null entries, or indices that do not ascend within 1 to {width}"))
+    ]
 
 
 def distinct_valid(df: DataFrame, width: int = SHOT_WIDTH, extra: list[str] | None = None) -> DataFrame:
@@ -20,9 +26,13 @@ def distinct_valid(df: DataFrame, width: int = SHOT_WIDTH, extra: list[str] | No
     de-duplication is a hash aggregate with a map-side partial step, so even a
     shot re-sent very many times shuffles one row per map task.
     """
+    return distinct(df.filter(sparse.well_formed("idx", "val", width)), extra)
+
+
+def distinct(valid: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The same for rows that are known to be well-formed."""
     keep = extra or []
-    ok = df.filter(sparse.well_formed("idx", "val", width))
-    one = ok.groupBy("shot_id").agg(*[F.first(c).alias(c) for c in ["idx", "val"] + keep])
+    one = valid.groupBy("shot_id").agg(*[F.first(c).alias(c) for c in ["idx", "val"] + keep])
     return one.select("shot_id", *keep, sparse.zero_based("idx").alias("indices"), F.col("val").alias("values"))
 
 
@@ -39,9 +49,9 @@ def with_vector(df: DataFrame, width: int = SHOT_WIDTH, output: str = "features"
     return df.withColumn(output, sparse.sparse_vector(width)("indices", "values"))
 
 
-def unit_vectors(raw: DataFrame, width: int = SHOT_WIDTH, extra: list[str] | None = None) -> DataFrame:
-    """The clustering input: distinct valid shots scaled to unit length, as vectors."""
-    return with_vector(l2_normalized(distinct_valid(raw, width, extra)), width)
+def unit_vectors(valid: DataFrame, width: int = SHOT_WIDTH, extra: list[str] | None = None) -> DataFrame:
+    """The clustering input: distinct shots scaled to unit length, as vectors."""
+    return with_vector(l2_normalized(distinct(valid, extra)), width)
 
 
 def feature_profile(prepared: DataFrame) -> DataFrame:

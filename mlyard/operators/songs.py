@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mlyard.functions import labels
 from mlyard.functions.keys import fold_of, split_side
+from mlyard.operators.quarantine import missing
 from mlyard.sources.tables import TIMBRE_FEATURES
 
 
@@ -27,6 +28,11 @@ def valid_songs(songs: DataFrame) -> DataFrame:
     return songs.filter(song_is_valid())
 
 
+def song_problems(columns: list[str] = TIMBRE_FEATURES) -> list[Column]:
+    """What keeps a song from training a model, for ``quarantine.checked``."""
+    return [F.when(~labels.known_year("year"), F.lit("unknown year")), missing(columns)]
+
+
 def feature_array(columns: list[str] = TIMBRE_FEATURES) -> Column:
     """The features as one array in source order; null when any is null."""
     return F.when(features_complete(columns), F.array(*[F.col(c).cast("double") for c in columns]))
@@ -44,5 +50,9 @@ def with_split(df: DataFrame, key: str, seed: int = 11) -> DataFrame:
 
 def prepared_songs(songs: DataFrame, label: Column, seed: int = 11) -> DataFrame:
     """Valid songs with ``label``, an assembled ``features`` vector, split and fold."""
-    base = valid_songs(songs).withColumn("label", label)
-    return with_split(assemble(base), "song_id", seed).select("song_id", "year", "label", "features", "split", "fold")
+    return labelled_songs(valid_songs(songs), label, seed)
+
+
+def labelled_songs(valid: DataFrame, label: Column, seed: int = 11) -> DataFrame:
+    """The same for songs that are known to be valid."""
+    return with_split(assemble(valid.withColumn("label", label)), "song_id", seed).select("song_id", "year", "label", "features", "split", "fold")

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from mlyard.functions import labels
 from mlyard.functions.keys import fold_of, split_side
 from mlyard.operators import encode, linear, metrics, split, trees, tuning
+from mlyard.operators.quarantine import checked, missing
 from mlyard.session import fresh_path, written
 from mlyard.sources.tables import CENSUS_CATEGORICAL, CENSUS_NUMERIC, census
 
@@ -119,11 +120,10 @@ def census_level_count_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- export
 
-def encoded_table(df: DataFrame) -> DataFrame:
-    """Encodable rows: key, six numbers, listed indicators (0/1), trimmed income."""
-    ok = df.filter(encodable(df))
+def encoded_table(sound: DataFrame) -> DataFrame:
+    """Rows without missing numbers or income: key, six numbers, listed indicators (0/1), trimmed income."""
     inds = encode.indicator_columns(encode.EXPORT_LEVELS)
-    return ok.select(
+    return sound.select(
         "person_id",
         *[F.col(c).cast("double").alias(c) for c in CENSUS_NUMERIC],
         *[c.cast("double") for c in inds],
@@ -138,9 +138,9 @@ def export_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def write_export(df: DataFrame, path: str) -> str:
+def write_export(sound: DataFrame, path: str) -> str:
     """Headerless CSV, key first; text fields are written exactly (no trimming on write)."""
-    (encoded_table(df).write.mode("errorifexists")
+    (encoded_table(sound).write.mode("errorifexists")
      .option("header", "false").option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
@@ -151,9 +151,13 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
-def census_encode_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode the census table, write it as CSV and return the file's rows."""
-    path = write_export(census(spark, folder), fresh_path(spark, "census-export"))
+def census_encode_export(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Encode the census table, write it as CSV and return the file's rows.
+
+    Records without a number or the income are quarantined in ``store``.
+    """
+    sound = checked(census(spark, folder), [missing([*CENSUS_NUMERIC, "income"])], store).rows
+    path = write_export(sound, fresh_path(spark, "census-export"))
     return read_export(spark, path)
 
 
@@ -193,10 +197,7 @@ def _auc_report(rows: DataFrame, model) -> DataFrame:
 
 def _tune(rows: DataFrame, est, grid) -> tuning.Tuned:
     split.require_two_classes(rows)
-    train = rows.filter(F.col("split") == "train").persist()
-    tuned = tuning.grid_search(est, grid, tuning.auc_evaluator(), train)
-    train.unpersist()
-    return tuned
+    return tuning.grid_search(est, grid, tuning.auc_evaluator(), rows.filter(F.col("split") == "train"))
 
 
 def income_logistic_cv(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +223,7 @@ def income_gbt_classify(spark: SparkSession, folder: str) -> DataFrame:
     rows = _modelling_rows(_exported(spark, folder))
     model = trees.gbt_classifier(seed=SEED).fit(rows.filter(F.col("split") == "train"))
     scored = model.transform(rows.filter(F.col("split") == "test"))
-    return scored.select("person_id", "label", vector_to_array("probability")[1].alias("probability"), "prediction")
+    return written(scored.select("person_id", "label", vector_to_array("probability")[1].alias("probability"), "prediction"), rows)
 
 
 # ---------------------------------------------------------------- chain

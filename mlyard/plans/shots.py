@@ -1,9 +1,10 @@
 """Jobs on broadcast-shot vectors: normalisation, profiles, k-means and mixtures.
 
-Every job reads ``tv_shots`` from the given folder, quarantines malformed
+Every job reads ``tv_shots`` from the given folder, leaves out malformed
 sparse rows (lists of different length, indices not strictly ascending
 within 1..4125), keeps one row per shot (copies carry equal features) and
-shifts indices to 0-based positions.
+shifts indices to 0-based positions. The clustering jobs store all rows, the
+malformed ones in quarantine, in the folder ``store``; see ``operators.quarantine``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mlyard.operators import cluster, mixture, pca
 from mlyard.operators import shots as shot_ops
+from mlyard.operators.quarantine import checked
 from mlyard.session import fresh_path, written
 from mlyard.sources.tables import SHOT_WIDTH, read_table, shots
 
@@ -31,14 +33,17 @@ PCA_DIMS = 4
 SHOT_FACTS = ["channel_id", "label"]
 
 
-def _unit(spark: SparkSession, folder: str) -> DataFrame:
+def _sound(spark: SparkSession, folder: str, store: str | None) -> DataFrame:
+    return checked(shots(spark, folder, SHOT_FACTS), shot_ops.shot_problems(), store).rows
+
+
+def _unit(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Unit-length vectors of the distinct valid shots, with channel and label riding along.
 
     Every k-means job starts from this same table, so fits (which depend on
     the partitioning) and their assignments agree between jobs.
     """
-    raw = shots(spark, folder, SHOT_FACTS)
-    return shot_ops.unit_vectors(raw, SHOT_WIDTH, SHOT_FACTS).persist()
+    return shot_ops.unit_vectors(_sound(spark, folder, store), SHOT_WIDTH, SHOT_FACTS).persist()
 
 
 # ---------------------------------------------------------------- views
@@ -74,18 +79,18 @@ def shots_kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     return written(cluster.centre_table(spark, model, assigned), prepared)
 
 
-def save_kmeans(spark: SparkSession, folder: str) -> tuple[DataFrame, KMeansModel, str]:
+def save_kmeans(spark: SparkSession, folder: str, store: str | None = None) -> tuple[DataFrame, KMeansModel, str]:
     """Fit k-means on the unit shot vectors and save it."""
-    prepared = _unit(spark, folder)
+    prepared = _unit(spark, folder, store)
     model = fit_kmeans(prepared)
     path = fresh_path(spark, "shots-kmeans")
     model.write().save(path)
     return prepared, model, path
 
 
-def shots_kmeans_save(spark: SparkSession, folder: str) -> DataFrame:
+def shots_kmeans_save(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Fit k-means (k=2, 20 iterations, seed 11), save it, and report size and cost per cluster."""
-    prepared, model, path = save_kmeans(spark, folder)
+    prepared, _, path = save_kmeans(spark, folder, store)
     loaded = KMeansModel.load(path)
     assigned = cluster.nearest(prepared, cluster.centres_of(loaded))
     report = cluster.cluster_sizes_and_cost(assigned).select(
@@ -105,7 +110,7 @@ def assign_with(model: KMeansModel, prepared: DataFrame) -> DataFrame:
 def kmeans_reload_score(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save k-means, load it back and assign every shot with the loaded model."""
     prepared, _, path = save_kmeans(spark, folder)
-    return assign_with(KMeansModel.load(path), prepared).select("shot_id", "cluster", "distance")
+    return written(assign_with(KMeansModel.load(path), prepared).select("shot_id", "cluster", "distance"), prepared)
 
 
 def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,22 +160,19 @@ def cluster_channel_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- mixtures
 
-def _mixture_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return shot_ops.l2_normalized(shot_ops.distinct_valid(shots(spark, folder))).withColumnRenamed("shot_id", "key")
-
-
-def save_mixture(spark: SparkSession, folder: str) -> tuple[DataFrame, mixture.Components, str]:
+def save_mixture(spark: SparkSession, folder: str, store: str | None = None) -> tuple[DataFrame, mixture.Components, str]:
     """Fit the two-component full-covariance mixture (100 iterations at most, tolerance 0.01) and save it."""
-    rows = _mixture_rows(spark, folder).persist()
+    one_each = shot_ops.distinct(_sound(spark, folder, store))
+    rows = shot_ops.l2_normalized(one_each).withColumnRenamed("shot_id", "key").persist()
     comp, _, _ = mixture.fit(spark, rows, SHOT_WIDTH, K, 100, 0.01, SEED)
     path = fresh_path(spark, "shots-mixture")
     mixture.save(spark, comp, path)
     return rows, comp, path
 
 
-def shots_gmm_save(spark: SparkSession, folder: str) -> DataFrame:
+def shots_gmm_save(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Two-component full-covariance mixture of the unit shots, saved; weight and mean per component."""
-    prepared, comp, _ = save_mixture(spark, folder)
+    prepared, comp, _ = save_mixture(spark, folder, store)
     prepared.unpersist()
     rows = [(c, float(comp.weights[c]), comp.full_mean(c).tolist()) for c in range(comp.k)]
     return spark.createDataFrame(rows, "component int, weight double, mean array<double>")
@@ -180,7 +182,7 @@ def gmm_reload_score(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the mixture, load it back and give each shot its memberships."""
     rows, _, path = save_mixture(spark, folder)
     scored = mixture.memberships(spark, rows, mixture.load(spark, path))
-    return scored.select(F.col("key").alias("shot_id"), "component", "probability")
+    return written(scored.select(F.col("key").alias("shot_id"), "component", "probability"), rows)
 
 
 def _pca_mixture(spark: SparkSession, folder: str):

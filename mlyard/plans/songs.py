@@ -3,7 +3,8 @@
 Every job reads ``song_timbre`` from the given folder, quarantines rows that
 cannot train a model (unknown year or a missing feature), splits by song key
 with seed 11 (about 60/40, copies of a song on one side) and uses three keyed
-folds of the training side for tuning.
+folds of the training side for tuning. The model jobs store all rows, those in
+quarantine apart from the others, in the folder ``store``; see ``operators.quarantine``.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlyard.functions import labels
 from mlyard.operators import linear, metrics, pca, split, trees, tuning
-from mlyard.operators.songs import feature_array, prepared_songs, valid_songs
+from mlyard.operators.quarantine import checked
+from mlyard.operators.songs import feature_array, labelled_songs, prepared_songs, song_problems, valid_songs
 from mlyard.session import written
 from mlyard.sources.tables import TIMBRE_FEATURES, songs
 
@@ -34,16 +36,16 @@ GBT_BINS = [40, 45]
 
 # ---------------------------------------------------------------- preparation
 
-def _prepared(spark: SparkSession, folder: str, label) -> DataFrame:
-    return prepared_songs(songs(spark, folder), label, SEED).persist()
+def _prepared(spark: SparkSession, folder: str, label: Column, store: str | None) -> DataFrame:
+    return labelled_songs(checked(songs(spark, folder), song_problems(), store).rows, label, SEED).persist()
 
 
-def era_prepared(spark: SparkSession, folder: str) -> DataFrame:
-    return _prepared(spark, folder, labels.era_label("year"))
+def era_prepared(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    return _prepared(spark, folder, labels.era_label("year"), store)
 
 
-def year_prepared(spark: SparkSession, folder: str) -> DataFrame:
-    return _prepared(spark, folder, labels.year_target("year"))
+def year_prepared(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    return _prepared(spark, folder, labels.year_target("year"), store)
 
 
 def _with_projection(prepared: DataFrame, k: int = PCA_K) -> DataFrame:
@@ -147,7 +149,7 @@ def timbre_pca_project(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid row projected on the 45 components (mean not subtracted), with its era label."""
     prepared = era_prepared(spark, folder)
     comps = pca.fit_components(prepared, PCA_K)
-    return pca.project(prepared, comps, as_vector=False).select("song_id", "label", "projected")
+    return written(pca.project(prepared, comps, as_vector=False).select("song_id", "label", "projected"), prepared)
 
 
 # ------------------------------------------------------------ single fits
@@ -205,10 +207,7 @@ def _gbt_grid(est):
 def _tune(prepared: DataFrame, estimator, grid, evaluator) -> tuning.Tuned:
     if evaluator.getMetricName() == "areaUnderROC":
         split.require_two_classes(prepared)
-    train = _train(prepared).persist()
-    tuned = tuning.grid_search(estimator, grid, evaluator, train)
-    train.unpersist()
-    return tuned
+    return tuning.grid_search(estimator, grid, evaluator, _train(prepared))
 
 
 def _margin(scored: DataFrame) -> DataFrame:
@@ -229,15 +228,15 @@ def _logistic_cv(prepared: DataFrame) -> tuple[DataFrame, tuning.Tuned]:
     return report, tuned
 
 
-def era_logistic_cv(spark: SparkSession, folder: str) -> DataFrame:
+def era_logistic_cv(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Era classifier tuned over regParam {0.1, 0.01} on 3 keyed folds; train and test AUC."""
-    prepared = era_prepared(spark, folder)
+    prepared = era_prepared(spark, folder, store)
     return written(_logistic_cv(prepared)[0], prepared)
 
 
-def era_logistic_pca_cv(spark: SparkSession, folder: str) -> DataFrame:
+def era_logistic_pca_cv(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """As ``era_logistic_cv`` on the 45 components fitted on all valid rows."""
-    prepared = era_prepared(spark, folder)
+    prepared = era_prepared(spark, folder, store)
     projected = _with_projection(prepared)
     return written(_logistic_cv(projected)[0], projected, prepared)
 
@@ -281,15 +280,15 @@ def _ridge_cv(prepared: DataFrame) -> DataFrame:
     return _ridge_report(prepared, _tune(prepared, est, _ridge_grid(est), tuning.rmse_evaluator()))
 
 
-def year_ridge_cv(spark: SparkSession, folder: str) -> DataFrame:
+def year_ridge_cv(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Year regression tuned over regParam {0.1, 0.01}; train and test RMSE in years."""
-    prepared = year_prepared(spark, folder)
+    prepared = year_prepared(spark, folder, store)
     return written(_ridge_cv(prepared), prepared)
 
 
-def year_ridge_pca_cv(spark: SparkSession, folder: str) -> DataFrame:
+def year_ridge_pca_cv(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """As ``year_ridge_cv`` on the 45 components fitted on all valid rows."""
-    prepared = year_prepared(spark, folder)
+    prepared = year_prepared(spark, folder, store)
     projected = _with_projection(prepared)
     return written(_ridge_cv(projected), projected, prepared)
 
@@ -306,14 +305,14 @@ def _gbt_cv(prepared: DataFrame) -> DataFrame:
     )
 
 
-def era_gbt_cv(spark: SparkSession, folder: str) -> DataFrame:
+def era_gbt_cv(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Boosted regression trees on the 0/1 era label tuned over step size and bins."""
-    prepared = era_prepared(spark, folder)
+    prepared = era_prepared(spark, folder, store)
     return written(_gbt_cv(prepared), prepared)
 
 
-def era_gbt_pca_cv(spark: SparkSession, folder: str) -> DataFrame:
-    prepared = era_prepared(spark, folder)
+def era_gbt_pca_cv(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    prepared = era_prepared(spark, folder, store)
     projected = _with_projection(prepared)
     return written(_gbt_cv(projected), projected, prepared)
 

@@ -7,6 +7,7 @@ from pyspark.ml.linalg import SparseVector
 from mlyard.functions import sparse
 from mlyard.operators import cluster
 from mlyard.operators import shots as shot_ops
+from mlyard.operators.quarantine import checked
 
 
 def test_well_formed_cases(spark):
@@ -39,7 +40,7 @@ def test_distinct_valid_quarantines_and_dedupes(spark):
     df = spark.createDataFrame(rows, "shot_id long, idx array<int>, val array<double>")
     out = {r["shot_id"]: (r["indices"], r["values"]) for r in shot_ops.distinct_valid(df, 5).collect()}
     assert out == {1: ([0, 1], [3.0, 4.0]), 3: ([], [])}
-    assert shot_ops.quarantined(df, 5).count() == 1
+    assert checked(df, shot_ops.shot_problems(5)).quarantine.count() == 1
 
 
 def test_vector_builder_round_trip(spark):
