@@ -87,10 +87,19 @@ def level_counts(df: DataFrame, columns: list[str] = CENSUS_CATEGORICAL) -> Data
 def ranked_levels(counts: DataFrame) -> DataFrame:
     """Add ``position``: 1-based rank of the level within its column in code-point order.
 
-    The window runs on the aggregated vocabulary, never on data rows.
+    The levels are sorted over range partitions and written, and each partition
+    is ranked by itself. The partitions' sizes, one row for each and column,
+    tell how many levels precede. So a vocabulary of any size is ranked in parallel.
     """
-    w = Window.partitionBy("column").orderBy("level")
-    return counts.withColumn("position", F.row_number().over(w))
+    path = fresh_path(counts.sparkSession, "levels")
+    counts.repartitionByRange("column", "level").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    dealt = counts.sparkSession.read.parquet(path)
+    sizes = dealt.groupBy("column", "part").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("column", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    here = F.row_number().over(Window.partitionBy("column", "part").orderBy("level"))
+    ranked = dealt.withColumn("here", here).join(F.broadcast(offsets), ["column", "part"])
+    return ranked.withColumn("position", F.col("here") + F.col("before")).drop("part", "here", "before")
 
 
 def approx_distinct_levels(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:

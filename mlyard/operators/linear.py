@@ -7,9 +7,9 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def logistic(reg_param: float = 0.01, max_iter: int = 10, threshold: float = 0.55) -> LogisticRegression:
+def logistic(reg_param: float = 0.01, max_iter: int = 10, threshold: float = 0.55, tol: float = 1e-6) -> LogisticRegression:
     """Binary logistic regression, L2 only, intercept and standardised features."""
-    return LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0, threshold=threshold,
+    return LogisticRegression(maxIter=max_iter, tol=tol, regParam=reg_param, elasticNetParam=0.0, threshold=threshold,
                               fitIntercept=True, standardization=True, family="binomial")
 
 

@@ -16,8 +16,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mlyard.operators import cluster, mixture, pca
+from mlyard.operators import cluster, linear, mixture, pca
 from mlyard.operators import shots as shot_ops
+from mlyard.operators.holdout import auc_on_unseen_groups
 from mlyard.operators.quarantine import checked
 from mlyard.session import fresh_path, written
 from mlyard.sources.tables import SHOT_WIDTH, read_table, shots
@@ -28,6 +29,7 @@ KMEANS_ITER = 20
 SWEEP = list(range(2, 16))
 SWEEP_PARALLELISM = 7
 PCA_DIMS = 4
+HOLDOUT_REG = 0.01
 
 
 SHOT_FACTS = ["channel_id", "label"]
@@ -158,6 +160,21 @@ def cluster_channel_profile(spark: SparkSession, folder: str) -> DataFrame:
     return written(report, prepared)
 
 
+# ---------------------------------------------------------------- commercials
+
+def commercial_channel_holdout(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """How well commercials are told from other shots on a channel that the model never saw.
+
+    For each channel, a logistic regression on the unit shot vectors of all
+    other channels, run until it converges, scores the shots of this one.
+    """
+    one_each = shot_ops.distinct(_sound(spark, folder, store), SHOT_FACTS).where("channel_id IS NOT NULL")
+    rows = shot_ops.with_vector(shot_ops.l2_normalized(one_each), SHOT_WIDTH)
+    rows = rows.withColumn("label", F.when(F.col("label") == 1.0, 1.0).otherwise(0.0))
+    model = linear.logistic(HOLDOUT_REG, max_iter=500, tol=1e-10)
+    return auc_on_unseen_groups(rows, "channel_id", model).withColumnRenamed("n_positive", "n_commercial")
+
+
 # ---------------------------------------------------------------- mixtures
 
 def save_mixture(spark: SparkSession, folder: str, store: str | None = None) -> tuple[DataFrame, mixture.Components, str]:
@@ -218,11 +235,11 @@ def gmm_components(spark: SparkSession, folder: str) -> DataFrame:
 # Independent statements of what the simpler jobs return, for DuckDB over the
 # raw tables registered under their own names.
 
-_WELL_FORMED = (
+WELL_FORMED_SQL = (
     "len(idx) = len(val) AND (len(idx) = 0 OR (list_min(idx) >= 1 AND list_max(idx) <= 4125 "
     "AND list_sort(list_distinct(idx)) = idx))"
 )
-_DISTINCT_VALID = f"(SELECT DISTINCT shot_id, idx, val FROM tv_shots WHERE {_WELL_FORMED})"
+_DISTINCT_VALID = f"(SELECT DISTINCT shot_id, idx, val FROM tv_shots WHERE {WELL_FORMED_SQL})"
 _NORM = "sqrt(list_sum(list_transform(val, lambda x: x * x)))"
 _MAXABS = "list_max(list_transform(val, lambda x: abs(x)))"
 
@@ -242,15 +259,15 @@ SHOTS_FEATURE_PROFILE_SQL = (
 )
 READ_SHOTS_LIBSVM_SQL = (
     "SELECT label, CAST(4125 AS INTEGER) AS size, list_transform(idx, lambda x: x - 1) AS indices, val AS \"values\" "
-    f"FROM tv_shots WHERE {_WELL_FORMED}"
+    f"FROM tv_shots WHERE {WELL_FORMED_SQL}"
 )
 INGEST_SHOTS_STREAM_SQL = (
     "SELECT shot_id, channel_id, aired_at, received_at, label, list_transform(idx, lambda x: x - 1) AS indices, "
-    f"val AS \"values\" FROM (SELECT DISTINCT ON (shot_id) * FROM tv_shots WHERE {_WELL_FORMED} "
+    f"val AS \"values\" FROM (SELECT DISTINCT ON (shot_id) * FROM tv_shots WHERE {WELL_FORMED_SQL} "
     "ORDER BY shot_id, received_at)"
 )
 KMEANS_COST_SQL = (
-    f"WITH v AS (SELECT DISTINCT shot_id, label, idx, val FROM tv_shots WHERE {_WELL_FORMED}), "
+    f"WITH v AS (SELECT DISTINCT shot_id, label, idx, val FROM tv_shots WHERE {WELL_FORMED_SQL}), "
     f"u AS (SELECT shot_id, label, idx, CASE WHEN len(val) > 0 AND {_NORM} > 0 "
     f"THEN list_transform(val, lambda x: x / {_NORM}) ELSE val END AS val FROM v), "
     "e AS (SELECT shot_id, label, unnest(idx) AS i, unnest(val) AS x FROM u), "

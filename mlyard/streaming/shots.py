@@ -1,11 +1,13 @@
 """Shot ingest: quarantine malformed rows and keep the earliest-received copy per shot.
 
-Re-sent copies can arrive days later, so no event-time watermark can bound
-how long a shot must be remembered. Each shot_id keeps one small state entry
-("already emitted"); within a micro-batch the copy with the earliest
-``received_at`` wins. With the source read in arrival order that is the
-earliest copy overall, and replays after a restart find the state and emit
-nothing twice.
+Copies of a shot can arrive days later and in any order, so no event-time
+watermark can bound how long a shot must be remembered. Each shot keeps a small
+state entry: when the copy written so far was received, and the few facts that
+daily totals need. A copy that was received later changes nothing. One that was
+received earlier is written as well, with ``replaced``, the facts of the row whose
+place it takes. So the output is a log of changes that file sinks can append to:
+``standing`` gives the table that it stands for, and totals can follow it by adding
+each row and taking off what it replaced.
 """
 
 from __future__ import annotations
@@ -25,44 +27,64 @@ from mlyard.streaming.common import StreamPaths, drain, read_stream, to_parquet
 
 SHOT_SCHEMA = ("shot_id bigint, channel_id int, aired_at timestamp, received_at timestamp, label double, "
                "idx array<int>, val array<double>")
-OUT_SCHEMA = ("shot_id bigint, channel_id int, aired_at timestamp, received_at timestamp, label double, "
-              "indices array<int>, values array<double>")
 OUT_COLUMNS = ["shot_id", "channel_id", "aired_at", "received_at", "label", "indices", "values"]
+LOG_SCHEMA = ("shot_id bigint, channel_id int, aired_at timestamp, received_at timestamp, label double, "
+              "indices array<int>, values array<double>, frames double, "
+              "replaced struct<received_at: timestamp, channel_id: int, aired_at: timestamp, label: double, frames: double>")
+
+# Times travel through Python as microseconds, which no time zone can shift.
+_FACTS = ["received", "channel_id", "aired", "label", "frames"]
+_STATE = "received bigint, channel_id int, aired bigint, label double, frames double"
+_CHANGE = f"shot_id bigint, {_STATE}, indices array<int>, values array<double>, " + ", ".join(f"old_{f}" for f in _STATE.split(", "))
 
 
 def _first_copy_fn():
     """The per-shot state function, built as a closure so workers receive it by value."""
-    columns = list(OUT_COLUMNS)
+    facts = list(_FACTS)
 
     def first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
         # Keep only the running earliest copy, so a shot re-sent very many
         # times never has all its copies in memory at once.
         best = None
         for chunk in batches:
             if chunk.empty:
                 continue
-            cand = chunk.loc[[chunk["received_at"].idxmin()]]
-            if best is None or cand["received_at"].iloc[0] < best["received_at"].iloc[0]:
+            cand = chunk.loc[[chunk["received"].idxmin()]]
+            if best is None or cand["received"].iloc[0] < best["received"].iloc[0]:
                 best = cand
-        if best is None:
+        old = state.get if state.exists else (None,) * len(facts)
+        if best is None or (state.exists and old[0] <= best["received"].iloc[0]):
             return
-        state.update((True,))
-        yield best[columns]
+        now = [None if pd.isna(v) else v for v in (best[f].iloc[0] for f in facts)]
+        kinds = (int, int, int, float, float)
+        state.update(tuple(None if v is None else kind(v) for kind, v in zip(kinds, now)))
+        yield best.assign(**{f"old_{f}": pd.Series([v], index=best.index, dtype=object) for f, v in zip(facts, old)})
 
     return first_copy
 
 
 def first_copies(valid: DataFrame) -> DataFrame:
-    """One output row per shot_id over the whole stream: its earliest-received copy."""
-    shaped = valid.select("shot_id", "channel_id", "aired_at", "received_at", "label",
-                          sparse.zero_based("idx").alias("indices"), F.col("val").alias("values"))
-    return shaped.groupBy("shot_id").applyInPandasWithState(
-        _first_copy_fn(), outputStructType=OUT_SCHEMA, stateStructType="seen boolean",
+    """The log of changes to the table of each shot's earliest-received copy."""
+    frames = F.when(F.get("idx", F.lit(0)) == 1, F.get("val", F.lit(0))).otherwise(0.0)  # shot length is the first feature
+    shaped = valid.select("shot_id", F.unix_micros("received_at").alias("received"), "channel_id", F.unix_micros("aired_at").alias("aired"),
+                          "label", frames.alias("frames"), sparse.zero_based("idx").alias("indices"), F.col("val").alias("values"))
+    changes = shaped.groupBy("shot_id").applyInPandasWithState(
+        _first_copy_fn(), outputStructType=_CHANGE, stateStructType=_STATE,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    old = F.struct(F.timestamp_micros("old_received").alias("received_at"), F.col("old_channel_id").alias("channel_id"),
+                   F.timestamp_micros("old_aired").alias("aired_at"), F.col("old_label").alias("label"), F.col("old_frames").alias("frames"))
+    return changes.select(
+        "shot_id", "channel_id", F.timestamp_micros("aired").alias("aired_at"), F.timestamp_micros("received").alias("received_at"),
+        "label", "indices", "values", "frames", F.when(F.col("old_received").isNotNull(), old).alias("replaced"))
+
+
+def standing(log: DataFrame) -> DataFrame:
+    """The rows of a log that no later row replaced: one for each shot.
+
+    Replaced rows are few, so the planner can send them to the log instead of shuffling it.
+    """
+    gone = log.where("replaced IS NOT NULL").select("shot_id", F.col("replaced.received_at").alias("received_at"))
+    return log.join(gone, ["shot_id", "received_at"], "left_anti").drop("replaced")
 
 
 def _split(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +93,7 @@ def _split(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_shots(spark: SparkSession, source: str, paths: StreamPaths, max_files: int | None = None) -> str:
-    """Run the ingest until the input available now is consumed; returns the output folder."""
+    """Run the ingest until the input available now is consumed; returns the folder of the log."""
     stream = read_stream(spark, source, SHOT_SCHEMA, max_files)
     valid, bad = _split(stream)
     q1 = to_parquet(bad, paths.quarantine, paths.checkpoint, "quarantine")
@@ -82,13 +104,13 @@ def ingest_shots(spark: SparkSession, source: str, paths: StreamPaths, max_files
 
 def assign_shots(spark: SparkSession, source: str, model_path: str, paths: StreamPaths,
                  max_files: int | None = None) -> str:
-    """Assign each shot's earliest copy to the nearest centre of a saved k-means model."""
+    """Assign each shot's earliest copy to the nearest centre of a saved k-means model; returns the folder of the log."""
     model = KMeansModel.load(model_path)
     stream = read_stream(spark, source, SHOT_SCHEMA, max_files)
     valid, bad = _split(stream)
     firsts = shot_ops.with_vector(shot_ops.l2_normalized(first_copies(valid)), SHOT_WIDTH)
     scored = model.setFeaturesCol("features").setPredictionCol("cluster").transform(firsts)
-    out = scored.select("shot_id", "received_at", F.col("cluster").cast("int").alias("cluster"))
+    out = scored.select("shot_id", "received_at", F.col("cluster").cast("int").alias("cluster"), "replaced")
     q1 = to_parquet(bad, paths.quarantine, paths.checkpoint, "quarantine")
     q2 = to_parquet(out, paths.output, paths.checkpoint, "output")
     drain(q1, q2)

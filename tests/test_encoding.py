@@ -101,3 +101,16 @@ def test_single_class_fold_is_refused(spark):
     split.require_two_classes(ok)
     with pytest.raises(ValueError):
         split.require_two_classes(df)
+
+
+def test_levels_are_ranked_across_partitions(spark):
+    levels = {c: sorted({f"{chr(0x41 + i * 37 % 9000)}{i % 101}" for i in range(n)}) for c, n in (("a", 3000), ("b", 1), ("c", 500))}
+    rows = [(c, level, 1) for c, of in levels.items() for level in of]
+    counts = spark.createDataFrame(rows, "column string, level string, n_rows long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small partitions would be joined
+    try:
+        ranked = encode.ranked_levels(counts).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r["column"], r["level"]): r["position"] for r in ranked} == {(c, v): i + 1 for c, of in levels.items() for i, v in enumerate(of)}
+    assert len(ranked) == len(rows)

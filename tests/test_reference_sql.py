@@ -29,6 +29,7 @@ CASES = [
     (shots.shots_feature_profile, shots.SHOTS_FEATURE_PROFILE_SQL),
     (shots.kmeans_cost, shots.KMEANS_COST_SQL),
     (streams.ingest_shots_stream, shots.INGEST_SHOTS_STREAM_SQL),
+    (streams.channel_ad_load_stream, streams.CHANNEL_AD_LOAD_SQL),
 ]
 
 
