@@ -11,6 +11,7 @@ the modelling jobs is an ordinary file.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from mlyard.functions import labels
 from mlyard.functions.keys import fold_of, split_side
+from mlyard.functions.labels import stripped
 from mlyard.operators import encode, linear, metrics, split, trees, tuning
 from mlyard.operators.quarantine import checked, missing
 from mlyard.session import fresh_path, written
@@ -250,20 +252,53 @@ def fit_chain(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
     return model, path
 
 
-def score_with_chain(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_with_chain(model: PipelineModel, rows: DataFrame, more: list[str] | None = None) -> DataFrame:
     scored = model.transform(rows)
-    return scored.select("person_id", "label", vector_to_array("probability")[1].alias("probability"), "prediction")
+    return scored.select("person_id", *(more or []), "label", vector_to_array("probability")[1].alias("probability"), "prediction")
+
+
+def _chain_scores(spark: SparkSession, folder: str, more: list[str] | None = None) -> DataFrame:
+    _, path = fit_chain(spark, folder)
+    test = raw_modelling_rows(census(spark, folder)).filter(F.col("split") == "test")
+    return score_with_chain(PipelineModel.load(path), test, more)
 
 
 def income_chain_fit_score(spark: SparkSession, folder: str) -> DataFrame:
     """Encoder and logistic model fitted together on raw training rows, saved, reloaded,
     and applied to the raw test rows."""
-    _, path = fit_chain(spark, folder)
-    loaded = PipelineModel.load(path)
-    test = raw_modelling_rows(census(spark, folder)).filter(F.col("split") == "test")
-    return score_with_chain(loaded, test)
+    return _chain_scores(spark, folder)
 
 
+AUDITED_GROUPS = ["sex", "race"]
+
+
+def group_errors(scored: DataFrame, attributes: list[str]) -> DataFrame:
+    """Predictions and error rates for each level of each attribute, in one pass over the scored rows.
+
+    A level is a value without outer white space, in lower case; null is a level
+    of its own. ``tpr`` and ``fpr`` are null where no row of that class exists.
+    """
+    levels = scored.select("label", "prediction", *[F.lower(stripped(c)).alias(c) for c in attributes])
+    count = lambda *conditions: F.coalesce(F.sum(reduce(Column.__and__, conditions).cast("int")), F.lit(0))
+    positive, predicted = F.col("label") == 1.0, F.col("prediction") == 1.0
+    sets = levels.groupingSets([[F.col(c)] for c in attributes], *map(F.col, attributes)).agg(
+        F.grouping_id().alias("set"), F.count("*").alias("n_rows"), count(positive).alias("positives"), count(predicted).alias("predicted"),
+        count(positive, predicted).alias("hits"), count(~positive, predicted).alias("alarms"))
+    # In the set of one attribute, the bits of all others are 1, the first attribute's being the highest.
+    every = 2 ** len(attributes) - 1
+    own = {c: every - 2 ** (len(attributes) - 1 - i) for i, c in enumerate(attributes)}
+    pick = lambda value: F.coalesce(*[F.when(F.col("set") == bits, value(c)) for c, bits in own.items()])
+    negatives = F.col("n_rows") - F.col("positives")
+    return sets.select(
+        pick(F.lit).alias("attribute"), pick(F.col).alias("level"), "n_rows", "positives", "predicted",
+        F.when(F.col("positives") > 0, F.col("hits") / F.col("positives")).alias("tpr"),
+        F.when(negatives > 0, F.col("alarms") / negatives).alias("fpr"))
+
+
+def income_group_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Error rates of the income model on the test rows, by sex and by race."""
+    return group_errors(_chain_scores(spark, folder, AUDITED_GROUPS), AUDITED_GROUPS)
+
 
 # ---------------------------------------------------------------- expected results in SQL
 # Independent statements of what the simpler jobs return, for DuckDB over the

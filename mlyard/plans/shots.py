@@ -22,6 +22,7 @@ from mlyard.operators.holdout import auc_on_unseen_groups
 from mlyard.operators.quarantine import checked
 from mlyard.session import fresh_path, written
 from mlyard.sources.tables import SHOT_WIDTH, read_table, shots
+from mlyard.sources.text import checked_shots
 
 SEED = 11
 K = 2
@@ -100,6 +101,25 @@ def shots_kmeans_save(spark: SparkSession, folder: str, store: str | None = None
     return written(report, prepared)
 
 
+def kmeans_from_text(spark: SparkSession, text: str, k: int = K, iterations: int = KMEANS_ITER, seed: int = SEED,
+                     store: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Cluster the shots of sparse text files: centre, size and cost of each cluster.
+
+    ``text`` holds lines of a shot's id and its ``index:value`` pairs. They are
+    parsed once; malformed lines are kept with their text in ``store``. The model
+    is saved to ``model_path`` or a new folder.
+    """
+    prepared = shot_ops.unit_vectors(checked_shots(spark, text, store).rows, SHOT_WIDTH).persist()
+    model = cluster.kmeans(k, iterations, seed).fit(prepared)
+    model.write().save(model_path or fresh_path(spark, "shots-kmeans"))
+    centres = cluster.centres_of(model)
+    sizes = cluster.cluster_sizes_and_cost(cluster.nearest(prepared, centres))
+    table = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centres)], "cluster int, centre array<double>")
+    report = table.join(sizes, "cluster", "left").select(
+        "cluster", "centre", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), F.coalesce("cost", F.lit(0.0)).alias("cost"))
+    return written(report, prepared)
+
+
 def assign_with(model: KMeansModel, prepared: DataFrame) -> DataFrame:
     """Cluster from the model's own prediction and the Euclidean distance to that centre."""
     centres = cluster.centres_of(model)

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressor, LinearRegressionModel
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from mlyard.functions import labels
 from mlyard.operators import linear, metrics, pca, split, trees, tuning
 from mlyard.operators.quarantine import checked
-from mlyard.operators.songs import feature_array, labelled_songs, prepared_songs, song_problems, valid_songs
-from mlyard.session import written
+from mlyard.operators.songs import feature_array, features_complete, labelled_songs, prepared_songs, song_problems, valid_songs, with_split
+from mlyard.session import fresh_path, written
 from mlyard.sources.tables import TIMBRE_FEATURES, songs
+from mlyard.sources.text import checked_songs
 
 SEED = 11
 PCA_K = pca.half_width(len(TIMBRE_FEATURES))
@@ -326,27 +328,50 @@ def era_gbt_tree_dump(spark: SparkSession, folder: str) -> DataFrame:
     return trees.node_table(spark, tuned.best, TIMBRE_FEATURES)
 
 
-# ------------------------------------------------------------ scoring
+# ------------------------------------------------------------ saved models and scoring
 
-def _tuned_era_scores(spark: SparkSession, folder: str) -> DataFrame:
+def tune_era_model(prepared: DataFrame, path: str | None = None) -> str:
+    """Search for the era model once and save the winner, which remembers its settings; returns its path."""
+    est = linear.logistic(0.01, 10, CV_THRESHOLD)
+    path = path or fresh_path(prepared.sparkSession, "era-model")
+    _tune(prepared, est, _logistic_grid(est), tuning.auc_evaluator()).best.write().save(path)
+    return path
+
+
+def era_from_text(spark: SparkSession, text: str, store: str | None = None, model_path: str | None = None) -> DataFrame:
+    """The era job from delimited text alone: tune once, save, and report both sides with the reloaded model.
+
+    ``text`` holds headerless lines of year, the 90 features and song_id. They are
+    parsed once; invalid lines are kept with their text in ``store``.
+    """
+    songs_read = checked_songs(spark, text, store).rows
+    rows = songs_read.select("song_id", labels.era_label("year").alias("label"), array_to_vector("features").alias("features"))
+    prepared = with_split(rows, "song_id", SEED).persist()
+    model = LogisticRegressionModel.load(tune_era_model(prepared, model_path))
+    report = _auc_report(prepared, model).withColumn("reg_param", F.lit(model.getRegParam()))
+    return written(report, prepared)
+
+
+def _era_scores(spark: SparkSession, folder: str, model_path: str | None) -> DataFrame:
+    """Test songs scored by the era model saved at ``model_path``, or by one tuned and saved now."""
     prepared = era_prepared(spark, folder)
-    _, tuned = _logistic_cv(prepared)
-    scored = _margin(tuned.best.transform(prepared.filter(F.col("split") == "test")))
-    return scored.select(
+    model = LogisticRegressionModel.load(model_path or tune_era_model(prepared))
+    scored = _margin(model.transform(prepared.filter(F.col("split") == "test")))
+    return written(scored.select(
         "song_id", "label", "raw",
         vector_to_array("probability")[1].alias("probability"),
         "prediction",
-    )
+    ), prepared)
 
 
-def batch_score(spark: SparkSession, folder: str) -> DataFrame:
+def batch_score(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Test songs scored by the tuned era model: margin, P(1) and the class at 0.2."""
-    return _tuned_era_scores(spark, folder)
+    return _era_scores(spark, folder, model_path)
 
 
-def decision_threshold(spark: SparkSession, folder: str) -> DataFrame:
+def decision_threshold(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Classes of the scored test songs at both thresholds, 0.55 and 0.2 (strictly above)."""
-    s = _tuned_era_scores(spark, folder)
+    s = _era_scores(spark, folder, model_path)
     return s.select(
         "song_id", "probability",
         (F.col("probability") > 0.55).cast("double").alias("pred_055"),
@@ -354,10 +379,35 @@ def decision_threshold(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def confusion_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
+def confusion_by_threshold(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """tp/fp/tn/fn of the scored test songs at thresholds 0.55 and 0.2."""
-    return written(metrics.confusion_counts(_tuned_era_scores(spark, folder), "probability", "label",
-                                                 [0.55, 0.2]))
+    return metrics.confusion_counts(_era_scores(spark, folder, model_path), "probability", "label", [0.55, 0.2])
+
+
+def song_year_backfill(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Every song once, with its known year or one predicted by a saved ridge model, and where it comes from.
+
+    ``origin`` is 'given', 'predicted', or 'unknown' where a feature is missing
+    too. Without ``model_path`` the model is fitted to all songs of known year
+    and saved first; if there is none, no year is predicted.
+    """
+    df = songs(spark, folder)
+    known, complete = labels.known_year("year"), features_complete()
+    if model_path is None and not df.where(known & complete).isEmpty():
+        model_path = fresh_path(spark, "year-ridge")
+        linear.ridge(0.01).fit(labelled_songs(valid_songs(df), labels.year_target("year"), SEED)).write().save(model_path)
+    # Copies are collapsed before the shuffle, and only songs without a year take their features along.
+    one = df.groupBy("song_id").agg(
+        F.first(labels.year_target("year"), ignorenulls=True).alias("given"),
+        F.first(F.when(~known, feature_array()), ignorenulls=True).alias("x"))
+    if model_path is None:
+        one = one.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        blank = F.array_repeat(F.lit(0.0), len(TIMBRE_FEATURES))  # a model takes no null vector
+        one = LinearRegressionModel.load(model_path).transform(one.withColumn("features", array_to_vector(F.coalesce("x", blank))))
+    guessed = F.when(F.col("x").isNotNull(), F.col("prediction"))
+    origin = F.when(F.col("given").isNotNull(), "given").when(guessed.isNotNull(), "predicted").otherwise("unknown")
+    return one.select("song_id", F.coalesce("given", guessed).alias("year"), origin.alias("origin"))
 
 
 # ------------------------------------------------------------ metrics

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mlyard.functions.sparse import well_formed, zero_based
+from mlyard.operators.quarantine import Checked, checked
 from mlyard.sources.tables import CENSUS_COLUMNS, SHOT_WIDTH, TIMBRE_FEATURES
 
 INTEGER = r"^[+-]?[0-9]+$"
@@ -24,13 +26,8 @@ class Parsed:
     quarantine: DataFrame
 
 
-def read_song_lines(spark: SparkSession, path: str, width: int = len(TIMBRE_FEATURES)) -> Parsed:
-    """Headerless comma-separated song records: year, the features, song_id.
-
-    A line is valid with exactly ``width + 2`` fields, integer first and last
-    fields (in range of their types) and decimal numbers in between; anything
-    else, including an empty field, is quarantined with its text.
-    """
+def _song_lines(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Song records with their line, typed fields and whether the line is valid."""
     n = width + 2
     lines = spark.read.text(path).select(F.col("value").alias("line"), F.split("value", ",", -1).alias("p"))
     middle = F.slice(F.col("p"), 2, width)
@@ -47,11 +44,34 @@ def read_song_lines(spark: SparkSession, path: str, width: int = len(TIMBRE_FEAT
         ).alias("syntax_ok"),
     )
     ok = F.coalesce(F.col("syntax_ok") & F.col("song_id").isNotNull() & F.col("year").isNotNull(), F.lit(False))
-    marked = typed.withColumn("ok", ok)
+    return typed.withColumn("ok", ok)
+
+
+def read_song_lines(spark: SparkSession, path: str, width: int = len(TIMBRE_FEATURES)) -> Parsed:
+    """Headerless comma-separated song records: year, the features, song_id.
+
+    A line is valid with exactly ``width + 2`` fields, integer first and last
+    fields (in range of their types) and decimal numbers in between; anything
+    else, including an empty field, is quarantined with its text.
+    """
+    marked = _song_lines(spark, path, width)
     return Parsed(rows=marked.filter("ok").select("song_id", "year", "features"),
                   quarantine=marked.filter(~F.col("ok")).select("line"))
 
 
+def checked_songs(spark: SparkSession, path: str, store: str | None = None, width: int = len(TIMBRE_FEATURES)) -> Checked:
+    """The same records, parsed once and stored; lines without a known year are quarantined too."""
+    marked = _song_lines(spark, path, width)
+    problem = F.when(~F.col("ok"), "no song record").when(F.col("year") == 0, "unknown year")
+    return checked(_with_line(marked, problem, ["song_id", "year", "features"]), [F.col("why")], store)
+
+
+def _with_line(marked: DataFrame, problem: Column, columns: list[str]) -> DataFrame:
+    """The parsed columns, and the text of those lines that have a problem."""
+    rows = marked.select(*columns, "line", problem.alias("why"))
+    return rows.withColumn("line", F.when(F.col("why").isNotNull(), F.col("line")))
+
+
 def read_census_lines(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
     """Headerless census text separated by a comma and spaces, with inferred types.
 
@@ -71,32 +91,42 @@ def read_census_lines(spark: SparkSession, path: str, names: list[str] | None =
     return typed.toDF(*names)
 
 
-def read_sparse_lines(spark: SparkSession, path: str, width: int = SHOT_WIDTH) -> Parsed:
-    """Sparse ``label index:value ...`` text (1-based ascending indices) from a folder.
-
-    Valid lines become (label, size, 0-based indices, values); a line with a
-    label only is an empty vector. Unparsable labels or pairs, and indices that
-    are not strictly ascending within 1..width, send the line to quarantine.
-    """
+def _sparse_lines(spark: SparkSession, path: str, width: int, label_type: str) -> DataFrame:
+    """Sparse rows with their line, label, lists and whether the line is valid."""
     lines = spark.read.text(path)
     tokens = F.split(F.col("value"), " ", -1)
     pairs = F.transform(F.slice(F.col("p"), 2, F.greatest(F.size("p") - 1, F.lit(0))), lambda t: F.split(t, ":", -1))
     with_pairs = lines.select("value", tokens.alias("p")).withColumn("pairs", pairs)
     idx = F.transform("pairs", lambda q: F.get(q, 0))
     val = F.transform("pairs", lambda q: F.get(q, 1))
-    label_ok = F.get("p", 0).rlike(DECIMAL)
+    label_ok = F.get("p", 0).rlike(DECIMAL if label_type == "double" else INTEGER)
     pairs_ok = F.forall("pairs", lambda q: (F.size(q) == 2) & F.get(q, 0).rlike(INTEGER) & F.get(q, 1).rlike(DECIMAL))
     parsed = with_pairs.select(
         F.col("value").alias("line"),
-        F.get("p", 0).try_cast("double").alias("label"),
+        F.get("p", 0).try_cast(label_type).alias("label"),
         F.transform(idx, lambda s: s.try_cast("int")).alias("idx"),
         F.transform(val, lambda s: s.try_cast("double")).alias("val"),
         F.coalesce(label_ok & pairs_ok, F.lit(False)).alias("syntax_ok"),
     )
-    from mlyard.functions.sparse import well_formed, zero_based
+    ok = F.col("syntax_ok") & F.col("label").isNotNull() & F.coalesce(well_formed("idx", "val", width), F.lit(False))
+    return parsed.withColumn("ok", ok)
+
 
-    ok = F.col("syntax_ok") & F.coalesce(well_formed("idx", "val", width), F.lit(False))
-    marked = parsed.withColumn("ok", ok)
+def read_sparse_lines(spark: SparkSession, path: str, width: int = SHOT_WIDTH) -> Parsed:
+    """Sparse ``label index:value ...`` text (1-based ascending indices) from a folder.
+
+    Valid lines become (label, size, 0-based indices, values); a line with a
+    label only is an empty vector. Unparsable labels or pairs, and indices that
+    are not strictly ascending within 1..width, send the line to quarantine.
+    """
+    marked = _sparse_lines(spark, path, width, "double")
     rows = marked.filter("ok").select("label", F.lit(width).alias("size"), zero_based("idx").alias("indices"),
                                       F.col("val").alias("values"))
     return Parsed(rows=rows, quarantine=marked.filter(~F.col("ok")).select("line"))
+
+
+def checked_shots(spark: SparkSession, path: str, store: str | None = None, width: int = SHOT_WIDTH) -> Checked:
+    """Sparse rows with a shot's id in the label position, parsed once and stored."""
+    marked = _sparse_lines(spark, path, width, "bigint").withColumnRenamed("label", "shot_id")
+    problem = F.when(~F.col("ok"), "no sparse vector")
+    return checked(_with_line(marked, problem, ["shot_id", "idx", "val"]), [F.col("why")], store)
