@@ -28,7 +28,8 @@ SEED = 11
 K = 2
 KMEANS_ITER = 20
 SWEEP = list(range(2, 16))
-SWEEP_PARALLELISM = 7
+SWEEP_PARALLELISM = len(SWEEP)
+SHOTS_PER_PARTITION = 20_000
 PCA_DIMS = 4
 HOLDOUT_REG = 0.01
 
@@ -46,7 +47,9 @@ def _unit(spark: SparkSession, folder: str, store: str | None = None) -> DataFra
     Every k-means job starts from this same table, so fits (which depend on
     the partitioning) and their assignments agree between jobs.
     """
-    return shot_ops.unit_vectors(_sound(spark, folder, store), SHOT_WIDTH, SHOT_FACTS).persist()
+    sound = _sound(spark, folder, store)
+    # Every iteration starts a task for each partition, so small tables get few; large ones keep theirs.
+    return shot_ops.unit_vectors(sound, SHOT_WIDTH, SHOT_FACTS).coalesce(sound.count() // SHOTS_PER_PARTITION + 1).persist()
 
 
 # ---------------------------------------------------------------- views
@@ -140,14 +143,11 @@ def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     prepared = _unit(spark, folder)
     prepared.count()
 
-    def cost(k: int) -> tuple[int, float]:
-        centres = cluster.centres_of(fit_kmeans(prepared, k))
-        return k, float(cluster.nearest(prepared, centres).agg(F.sum("sq_dist")).first()[0])
-
     # Independent fits over one cached table; concurrent jobs overlap their
     # per-iteration scheduling latency, as tuning does for grid candidates.
     with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
-        rows = list(pool.map(cost, SWEEP))
+        centres = list(pool.map(lambda k: cluster.centres_of(fit_kmeans(prepared, k)), SWEEP))
+    rows = list(zip(SWEEP, cluster.costs(prepared, centres)))
     prepared.unpersist()
     return spark.createDataFrame(rows, "k int, cost double")
 
