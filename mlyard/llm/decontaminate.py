@@ -54,7 +54,8 @@ def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
     widths = sorted({min(r["width"], SHINGLE) for r in tokens.select(F.least("width", F.lit(SHINGLE)).alias("width")).distinct().collect()})
     found = None
     for width in widths:
-        placed = docs.select(*_content_key(F.col("text")), F.posexplode(shingles(text, width)).alias("at", "token"))
+        keyed = docs.select(*_content_key(F.col("text")), shingles(text, width).alias("tokens"))  # one hash for a text, not for a word
+        placed = keyed.select(*KEY, F.posexplode("tokens").alias("at", "token"))
         found = placed if found is None else found.unionByName(placed)
     if found is None:
         found = docs.select(*_content_key(F.col("text")), F.lit(0).alias("at"), F.lit(0).cast("long").alias("token")).limit(0)
@@ -92,14 +93,15 @@ def mark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add ``n_hit`` (words inside benchmark passages) and ``items`` to every document.
 
     A null or empty text has no words and is never hit. Existing columns of
-    these names are replaced; all rows, repeats included, stay.
+    these names are replaced; all rows, repeats included, and other columns stay.
+    Time grows in proportion to the length of a text.
     """
-    docs = docs.drop("n_hit", "items", *KEY)
+    docs = docs.drop("n_hit", "items")
     found = contamination(docs, benchmark)
-    keyed = docs.withColumns(dict(zip(KEY, _content_key(F.col("text")), strict=True)))
-    marked = keyed.join(found, KEY, "left").drop(*KEY)
+    keyed = docs.select(F.struct("*").alias("row"), *_content_key(F.col("text")))
     empty = F.array().cast("array<string>")
-    return marked.withColumn("n_hit", F.coalesce("n_hit", F.lit(0)).cast("long")).withColumn("items", F.coalesce("items", empty))
+    hits, items = F.coalesce("n_hit", F.lit(0)).cast("long"), F.coalesce("items", empty)
+    return keyed.join(found, KEY, "left").select("row.*", hits.alias("n_hit"), items.alias("items"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

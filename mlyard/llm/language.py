@@ -8,7 +8,6 @@ rest. Scoring is one matrix product for each batch of texts.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,8 +22,8 @@ from mlyard.llm.common import table
 PER_LANGUAGE = 300
 #: Texts that serve as landmarks.
 LANDMARKS = 160
-#: Letters told apart, one class for other letters and one for what lies between words.
-CLASSES = 64
+#: Slots of the table into which n-grams of code points are hashed, so that letters of every script are told apart.
+SLOTS = 1 << 20
 RIDGE = 1e-2
 #: Characters of the excerpts that stand for short texts in training.
 EXCERPT = 60
@@ -38,9 +37,8 @@ ROWS = 256
 
 @dataclass
 class LanguageModel:
-    """Letter classes, known n-grams, landmark presence and one column of weights for each language."""
+    """Known n-grams, landmark presence and one column of weights for each language."""
 
-    letters: dict[str, int]
     grams: np.ndarray
     landmarks: np.ndarray
     weights: np.ndarray
@@ -50,7 +48,7 @@ class LanguageModel:
         """A row for each text with 1 for each known n-gram in it."""
         rows = np.zeros((len(texts), int(self.grams.max()) + 2), np.float32)
         for row, text in zip(rows, texts, strict=True):
-            row[self.grams[gram_ids(text, self.letters)]] = 1
+            row[self.grams[gram_ids(text)]] = 1
         return rows[:, :-1]  # the last column takes the unknown ones
 
     def kernel(self, rows: np.ndarray) -> np.ndarray:
@@ -77,16 +75,17 @@ def pieces(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(edges, edges[1:], strict=False)]
 
 
-def gram_ids(text: str, letters: dict[str, int]) -> np.ndarray:
-    """Numbers of the n-grams of length 1 to 3; runs of other characters count as one space."""
+def gram_ids(text: str) -> np.ndarray:
+    """Slots of the n-grams of length 1 to 3; runs of other characters count as one space."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
     kinds, where = np.unique(points, return_inverse=True)
-    c = np.array([letters.get(x, CLASSES - 1) if (x := chr(k)).isalpha() else 0 for k in kinds], np.int64)[where]
-    c = np.concatenate([[0], c, [0]])
-    c = c[np.concatenate([[True], (c[1:] != 0) | (c[:-1] != 0)])]
-    two = c[:-1] * CLASSES + c[1:]
-    three = two[:-1] * CLASSES + c[2:]
-    return np.concatenate([c, two + CLASSES, three + CLASSES + CLASSES**2])
+    c = np.array([k if chr(k).isalpha() else 0 for k in kinds.tolist()], np.uint64)[where]
+    c = np.concatenate([[0], c, [0]]).astype(np.uint64)
+    c = c[np.concatenate([[True], (c[1:] != 0) | (c[:-1] != 0)])] + np.uint64(1)
+    two = c[:-1] << np.uint64(21) | c[1:]  # a code point has 21 bits
+    three = two[:-1] << np.uint64(21) | c[2:]
+    mixed = np.concatenate([c, two, three]) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(44)).astype(np.int64)  # the upper 20 bits, one slot of SLOTS
 
 
 def learn(texts: list[str], languages: list[str], landmarks: int = LANDMARKS) -> LanguageModel:
@@ -94,16 +93,13 @@ def learn(texts: list[str], languages: list[str], landmarks: int = LANDMARKS) ->
     middle = [p[len(p) // 2] for p in map(pieces, texts)]
     texts = [*middle, *(t[len(t) // 2 :][:EXCERPT] for t in middle)]
     languages = [*languages, *languages]
-    counts = Counter(x for t in texts for x in t.lower() if x.isalpha())
-    common = sorted(counts, key=lambda x: (-counts[x], x))[: CLASSES - 2]
-    letters = {x: i + 1 for i, x in enumerate(common)}
-    seen = np.zeros(CLASSES + CLASSES**2 + CLASSES**3, np.int64)
+    seen = np.zeros(SLOTS, np.int64)
     for text in texts:
-        seen[np.unique(gram_ids(text, letters))] += 1
+        seen[np.unique(gram_ids(text))] += 1
     known = np.flatnonzero(seen >= 2)
     grams = np.full(len(seen), len(known), np.int32)
     grams[known] = np.arange(len(known))
-    model = LanguageModel(letters, grams, np.zeros((0, len(known)), np.float32), np.zeros(0), sorted(set(languages)))
+    model = LanguageModel(grams, np.zeros((0, len(known)), np.float32), np.zeros(0), sorted(set(languages)))
 
     picked = np.random.default_rng(7).permutation(len(texts))[:landmarks]
     model.landmarks = model.presence([texts[i] for i in picked])
@@ -125,7 +121,7 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
 
     The texts with the lowest hashes are taken, so the choice is the same
     in every run. Rows without a language or without a letter are left out.
-    A table without any such row raises a ValueError.
+    A table without any such row gives a model without languages.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("h"))
     first = rows.select("lang", "h", F.pmod("h", F.lit(SLICES)).alias("slice")).distinct()
@@ -135,16 +131,20 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     taken = rows.join(F.broadcast(last), "lang").where("h <= last").groupBy("lang", "h").agg(F.min("text").alias("text"))
     sample = sorted(taken.collect(), key=lambda r: (r["lang"], r["h"]))
     if not sample:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(np.zeros(0, np.int32), np.zeros((0, 0), np.float32), np.zeros(0), [])
     return learn([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``lang_score``, from the whole text alone.
 
-    A text that is null or has no letter gets ``und`` and 0. Rows and other
-    columns stay; existing columns of these names are replaced.
+    A text that is null or has no letter gets ``und`` and 0, and so does every
+    text if the model knows no language. Rows and other columns stay; existing
+    columns of these names are replaced.
     """
+    docs = docs.drop("lang_pred", "lang_score")
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0)})
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -157,8 +157,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                 out.loc[known, "score"] = shares.max(1).astype(float)
             yield out
 
-    found = docs.withColumn("_found", predict(F.col(text)))
-    return found.withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found")
+    found = docs.select(F.struct("*").alias("row"), predict(F.col(text)).alias("found"))
+    return found.select("row.*", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("lang_score"))
 
 
 def held_out():

@@ -189,3 +189,13 @@ def test_connected_components(spark):
         groups[r["component"]].add(r["node"])
     assert sorted(map(sorted, groups.values())) == [list(range(1, 61)), [1000, *range(1001, 1050)]]
     assert common.connected(edges.limit(0)).count() == 0
+
+
+def test_passage_in_a_very_long_text_with_clashing_columns(spark):
+    passage = [f"q{i}" for i in range(12)]
+    long = [f"w{i % 5000}" for i in range(400_000)]
+    text = " ".join(long[:300_000] + passage + long[300_000:])
+    docs = spark.createDataFrame([(1, text, "a", "b"), (2, text[: len(text) // 2], "c", "d")], "doc_id long, text string, k1 string, row string")
+    bench = spark.createDataFrame([("b1", " ".join(passage))], "item_id string, text string")
+    got = {r["doc_id"]: (r["k1"], r["row"], r["n_hit"], r["items"]) for r in decontaminate.mark(docs, bench).collect()}
+    assert got == {1: ("a", "b", 12, ["b1"]), 2: ("c", "d", 0, [])}
