@@ -36,6 +36,8 @@ BITS = 2_048
 #: Lowest shingle hashes that route a set. Sets that share 80 % of their shingles have none of
 #: these in common with a probability below 0.2 ** 16, or 1 in 10 ** 11, as rare as a hash collision.
 ROUTES = 16
+#: Steps of a quarter in the size of sets that are routed together.
+CLASS = 4
 #: Where sets meet, each is held against this many random leaders, in so many turns.
 LEADERS, TURNS = 4, 2
 #: Points in a leaf of the R-tree, and points searched as one tree.
@@ -187,18 +189,22 @@ def search(rows: DataFrame) -> DataFrame:
     """Pairs (a, b) with different ``part`` that meet on a route and pass the bound.
 
     Each task reads its routes in order and builds one tree for each, by size.
-    Routes come from ``split_routes``, so a tree stays small.
+    Routes come from ``split_routes``, so a tree stays small. Two sets may meet on many routes. ``before``
+    lists the lower routes of a set, and a pair with one in common is left to that one.
     """
 
-    names = ("route", "key", "part", "n")
+    names = ("route", "key", "part", "n", "before")
 
-    def tree(key: np.ndarray, part: np.ndarray, n: np.ndarray, counts: np.ndarray, parity: np.ndarray) -> np.ndarray:
+    def tree(key: np.ndarray, part: np.ndarray, n: np.ndarray, before: np.ndarray, counts: np.ndarray, parity: np.ndarray) -> np.ndarray:
         one, two = PointTree(n, counts).pairs()
         new = part[one] != part[two]
         one, two = one[new], two[new]
         most = (n[one] + n[two] - unlike_bits(parity[one], parity[two])) / 2
         near = 100 * most >= PERCENT * (n[one] + n[two] - most)
-        return np.sort(np.stack([key[one][near], key[two][near]]), axis=0)
+        one, two = one[near], two[near]
+        lower = {i: set(before[i].tolist()) for i in {*one.tolist(), *two.tolist()}}
+        first = np.array([lower[i].isdisjoint(lower[j]) for i, j in zip(one.tolist(), two.tolist(), strict=True)], bool)
+        return np.sort(np.stack([key[one][first], key[two][first]]), axis=0)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None  # the route that may go on in the next batch
@@ -211,12 +217,12 @@ def search(rows: DataFrame) -> DataFrame:
             out = [tree(*(x[a:b] for x in data)) for a, b in zip(edges, edges[1:], strict=False) if b - a > 1]
             rest = [x[edges[-1] :] for x in (route, *data)]
             if out:
-                yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["a", "b"]).drop_duplicates()
+                yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["a", "b"])
         if rest is not None and len(rest[0]) > 1:
             yield pd.DataFrame(tree(*rest[1:]).T, columns=["a", "b"])
 
     ordered = rows.repartition("route").sortWithinPartitions("route", "n", "key")
-    return ordered.mapInPandas(find, "a long, b long").distinct()
+    return ordered.mapInPandas(find, "a long, b long")
 
 
 def _placed(meeting: DataFrame, parts: DataFrame | None) -> DataFrame:
@@ -241,10 +247,13 @@ def similar(docs: DataFrame) -> DataFrame:
     sets = rows.where("n > 0").groupBy("key").agg(*[F.first(c).alias(c) for c in ("n", "lowest", "point", "parity")])
     sets = stored(sets, "sets")
 
-    # Alike sets differ in size by a quarter at most: they share a size class, or one's is the next.
-    size = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT))).cast("int")
-    routes = sets.select("key", "n", F.explode("lowest").alias("hash"), size.alias("size"))
-    routes = routes.select("key", "n", F.explode(F.array(F.xxhash64("hash", "size"), F.xxhash64("hash", F.col("size") + 1))).alias("route"))
+    # Alike sets differ in size by one step of a quarter at most. A size class takes CLASS steps and
+    # the last step of the class below, so few sets are in two. Single shingles are, for ``COMMON``.
+    step = F.log("n") / F.log(F.lit(100 / PERCENT))
+    own, above = (F.floor(x / CLASS).cast("int") for x in (step, step + 1.000001))
+    above = F.when(F.col("n") == 1, -1).otherwise(above)
+    routes = sets.select("key", "n", F.explode("lowest").alias("hash"), F.array_distinct(F.array(own, above)).alias("classes"))
+    routes = routes.select("key", "n", F.explode(F.transform("classes", lambda c: F.xxhash64("hash", c))).alias("route"))
     shared = routes.groupBy("route").agg(F.min("key").alias("p"), F.max("key").alias("q")).where("p != q").select("route")
     meeting = stored(routes.join(shared, "route").select("route", "key"), "routes")
 
@@ -262,7 +271,10 @@ def similar(docs: DataFrame) -> DataFrame:
     placed = _placed(meeting, parts)
     mixed = placed.groupBy("route").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("route")
     open_ = split_routes(stored(placed.join(mixed, "route"), "mixed-routes"))
-    open_ = open_.join(sets.select("key", "n", "point", "parity"), "key")
+    # Collected with repeats left out, because a set may meet the same block twice.
+    open_ = open_.groupBy("key").agg(F.first("part").alias("part"), F.collect_set("route").alias("routes"))
+    open_ = open_.join(sets.select("key", "n", "point", "parity"), "key").withColumn("route", F.explode("routes"))
+    open_ = open_.withColumn("before", F.filter("routes", lambda r: r < F.col("route"))).drop("routes")
     more = verified(stored(search(open_), "candidates"), sets, docs)
 
     parts = connected(links.unionByName(more)).withColumnRenamed("node", "key")
