@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -58,10 +59,10 @@ class LanguageModel:
 
     def score(self, texts: list[str]) -> np.ndarray:
         """A share for each text and language: the mean over the pieces of the text, by length."""
-        cut = [(i, piece) for i, text in enumerate(texts) for piece in pieces(text)]
+        cut = ((i, piece) for i, text in enumerate(texts) for piece in pieces(text))  # never all at once
         out = np.zeros((len(texts), len(self.languages)))
-        for at in range(0, len(cut), ROWS):
-            owners, parts = zip(*cut[at : at + ROWS], strict=True)
+        for some in batched(cut, ROWS):
+            owners, parts = zip(*some, strict=True)
             raw = self.kernel(self.presence(parts)) @ self.weights
             e = np.exp(4 * (raw - raw.max(1, keepdims=True)))
             np.add.at(out, list(owners), e / e.sum(1, keepdims=True) * np.array([[len(x)] for x in parts]))

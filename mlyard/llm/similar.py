@@ -57,14 +57,16 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 def points(docs: DataFrame) -> DataFrame:
     """doc_id, key, set size ``n``, lowest hashes, group counts and parities of every document."""
 
+    def describe(hashes: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        s = np.unique(hashes)
+        counts = np.bincount((s >> 40) & (GROUPS - 1), minlength=GROUPS).astype(np.int32)
+        return len(s), s[:ROUTES].copy(), counts, np.packbits(np.bincount((s >> 20) & (BITS - 1), minlength=BITS) & 1).view(np.int64)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            sets = [np.unique(h) for h in rows.pop("hashes")]
-            rows["n"] = [len(s) for s in sets]
-            rows["lowest"] = [s[:ROUTES] for s in sets]
-            rows["point"] = [np.bincount((s >> 40) & (GROUPS - 1), minlength=GROUPS).astype(np.int32) for s in sets]
-            rows["parity"] = [np.packbits(np.bincount((s >> 20) & (BITS - 1), minlength=BITS) & 1).view(np.int64) for s in sets]
-            yield rows
+            # One set at a time: a batch of long texts has more shingles than a task should hold twice.
+            found = [describe(h) for h in rows.pop("hashes")]
+            yield rows.assign(**{c: [f[i] for f in found] for i, c in enumerate(("n", "lowest", "point", "parity"))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return shingle_sets(docs.select("doc_id", "text")).mapInPandas(count, f"doc_id {kind}, key long, n long, lowest array<long>, point array<int>, parity array<long>")
