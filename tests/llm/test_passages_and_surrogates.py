@@ -104,6 +104,39 @@ def test_telephone_numbers_keep_only_their_country_code():
     assert surrogates.replaced("+100 points", b"k", 6) == ("+100 points", 0)
 
 
+def test_names_are_found_again_after_their_title():
+    # People made up for the test.
+    text = "Mr. John Smith wrote. Smith added that Dr. Jane Doe, Frau Meier and Mme O'Neill left. Mr. Smith and JOHN stayed, Smithson too. Mrs. J. Doe, г-жа Иванова."
+    out, n = surrogates.replaced(text, b"k", 6)
+    assert n == 9 and not re.search(r"\b(John|JOHN|Smith|Jane|Doe|Meier|O'Neill|Иванова)\b", out)
+    new = re.fullmatch(r"Mr\. (\w+) (\w+) wrote\. (\w+) added that Dr\. (\w+) (\w+), Frau \w+ and Mme \w+ left\. Mr\. (\w+) and (\w+) stayed, Smithson too\. Mrs\. [A-Z]\. (\w+), г-жа [Ѐ-ӿ]+\.", out).groups()
+    assert new[1] == new[2] == new[5] and new[0].upper() == new[6] and new[4] == new[7] != new[1]
+    assert new[0] in surrogates.FIRST["latin", "m"] and new[3] in surrogates.FIRST["latin", "f"]
+    assert surrogates.replaced("Smith and Dr. no one", b"k", 6) == ("Smith and Dr. no one", 0)
+
+
+def test_account_numbers_and_addresses():
+    # Numbers made up for the test.
+    text = "DE89 3704 0044 0532 0130 00 or ES9121000418450200051332 EUR, 2001:db8::1 at 10:20:30, 123-45-6789, a::b"
+    out, n = surrogates.replaced(text, b"k", 6)
+    kinds = ["iban", "iban", "ipv6", "ssn"]
+    assert n == 4 and [k for k, _ in surrogates.entities(text)] == [k for k, _ in surrogates.entities(out)] == kinds
+    assert not any(v in out for _, v in surrogates.entities(text)) and " at 10:20:30, " in out and out.startswith("DE")
+    for bits in (8, 16):
+        assert len({surrogates.scrambled(i, bits, b"k", "ip") for i in range(1 << bits)}) == 1 << bits
+
+
+def test_stand_ins_stay_distinct_in_a_corpus(spark):
+    # People made up for the test: more first names than the library has stand-ins for.
+    names = [f"{a}{b}" for a in ("Jo", "Ka", "Li", "Mo", "Ne") for b in ("bert", "rick", "nald", "wig", "mund")]
+    rows = [(i, f"Mr. {name} Smith came.", "x") for i, name in enumerate(names)] + [(98, "", "y"), (99, None, "z")]
+    out = surrogates.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string, new string"), b"k")
+    got = {r["doc_id"]: r for r in out.collect()}
+    assert out.columns == ["doc_id", "text", "new", "replaced"] and len(got) == len(rows)
+    assert len({got[i]["text"] for i in range(len(names))}) == len(names) and len({got[i]["text"].split()[2] for i in range(len(names))}) == 1
+    assert (got[98]["text"], got[98]["replaced"], got[99]["text"], got[99]["new"]) == ("", 0, None, "z")
+
+
 def test_documents_without_their_personal_data(spark):
     docs = common.table(spark, data_dir("sf0.01"), "documents").select("doc_id", "text").withColumnRenamed("text", "old")
     rows = surrogates.pseudonymous_documents(spark, data_dir("sf0.01")).join(docs, "doc_id").collect()
