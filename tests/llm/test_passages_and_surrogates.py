@@ -52,6 +52,49 @@ def test_passages_beside_common_phrases(spark):
     assert {(r["doc_id"], r["start"], r["end"]) for r in passages.repeated(rows).collect()} == {(i, 20 if i % 2 else 50, 80 if i % 2 else 110) for i in range(40, 80)}
 
 
+def test_phrases_that_stand_apart_are_no_passage():
+    rng = np.random.default_rng(8)
+    new = lambda n: rng.integers(0, 2**31, n)
+    phrases = [new(22) for _ in range(4)]
+    together = np.concatenate([new(50), *(x for p in phrases for x in (p, new(4))), new(50)])
+    apart = np.concatenate([x for p in phrases for x in (new(60), p)])
+    assert passages.shared_runs(together, apart) == passages.shared_runs(apart, together) == []
+    line = new(12)  # said once in one text and six times in a row in the other
+    assert passages.shared_runs(np.tile(line, 6), np.concatenate([new(60), line, new(60)])) == []
+    for gap in (0, 5):  # the same place, with some shingles changed, after lines that both repeat
+        shared = new(80)
+        edited = shared.copy()
+        edited[40 : 40 + gap] = new(gap)
+        one, two = np.concatenate([line, new(9), line, shared, line]), np.concatenate([new(70), line, edited, line, new(30), line])
+        assert passages.shared_runs(one, two) == [(21, 124)] and passages.shared_runs(two, one) == [(70, 173)]
+
+
+def test_passages_of_the_documents_against_plain_search(spark):
+    docs = common.table(spark, data_dir("sf0.01"), "documents").select("doc_id", common.words(F.col("text")).alias("w")).collect()
+    texts = {r["doc_id"]: r["w"] for r in docs}
+    holders = {}
+    for i, w in texts.items():
+        for a in range(len(w) - 49):
+            holders.setdefault(hash(tuple(w[a : a + 50])), set()).add(i)
+    spans, likes = {}, {}
+    key = {r["doc_id"]: r["key"] for r in common.table(spark, data_dir("sf0.01"), "documents").select("doc_id", F.xxhash64("text").alias("key")).collect()}
+    for i, k in key.items():
+        likes.setdefault(k, i)
+    met = wanted = 0
+    for r in passages.repeated_passages(spark, data_dir("sf0.01")).collect():
+        spans.setdefault(r["doc_id"], []).append((r["start"], r["end"]))
+        grams = lambda w: [tuple(w[a : a + 5]) for a in range(len(w) - 4)]
+        own, other = set(grams(texts[r["doc_id"]][r["start"] : r["end"]])), grams(texts[likes[r["like"]]])
+        assert r["end"] - r["start"] >= 50
+        assert any(len(own.intersection(other[a : a + 69])) >= 37 for a in range(0, len(other), 1)) or len(own) < 37
+    for i, w in texts.items():
+        for a in range(len(w) - 49):
+            if len(holders[hash(tuple(w[a : a + 50]))]) > 1:
+                wanted += 1
+                met += any(s <= a and a + 50 <= e for s, e in spans.get(i, ()))
+    assert wanted > 1000 and met >= 0.99 * wanted, (met, wanted)
+
+
 def test_passages_around_a_frequent_long_phrase(spark):
     rng = random.Random(5)
     text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
