@@ -86,7 +86,7 @@ def test_passages_of_the_documents_against_plain_search(spark):
         grams = lambda w: [tuple(w[a : a + 5]) for a in range(len(w) - 4)]
         own, other = set(grams(texts[r["doc_id"]][r["start"] : r["end"]])), grams(texts[likes[r["like"]]])
         assert r["end"] - r["start"] >= 50
-        assert any(len(own.intersection(other[a : a + 69])) >= 37 for a in range(0, len(other), 1)) or len(own) < 37
+        assert any(len(own.intersection(other[a : a + 69])) >= 37 for a in range(len(other))) or len(own) < 37
     for i, w in texts.items():
         for a in range(len(w) - 49):
             if len(holders[hash(tuple(w[a : a + 50]))]) > 1:
