@@ -13,7 +13,7 @@ from tests.conftest import data_dir
 
 def test_compact_windows_cover_every_run_once():
     ranks = np.random.default_rng(3).permutation(60)
-    found = passages.compact_windows(ranks, 7)
+    found = list(zip(*passages.compact_windows(ranks, 7), strict=True))
     for a in range(60):
         for b in range(a + 7, 61):
             at = a + int(ranks[a:b].argmin())
@@ -22,8 +22,9 @@ def test_compact_windows_cover_every_run_once():
 
 def test_texts_of_one_word_have_few_signatures():
     same = np.full(200_000, 7, np.int64)
-    assert 0 < len(passages.signatures(same)) <= 2 * len(passages.HASHES)
-    assert len(passages.signatures(same[: passages.LENGTH - 1])) == len(passages.signatures(same[:0])) == 0
+    found = passages.signatures([same[:0], same, same[: passages.LENGTH - 1], same[:2]])
+    assert 0 < len(found[1]) <= 2 * len(passages.HASHES)
+    assert len(found[0]) == len(found[2]) == len(found[3]) == 0 and passages.signatures([]) == []
 
 
 def test_edited_passages_share_a_signature():
@@ -35,7 +36,7 @@ def test_edited_passages_share_a_signature():
             one = shingles(passages.LENGTH)
             two = one.copy()
             two[edited] = shingles(len(edited))
-            a, b = (passages.signatures(np.concatenate([shingles(60), x, shingles(60)])) for x in (one, two))
+            a, b = passages.signatures([np.concatenate([shingles(60), x, shingles(60)]) for x in (one, two)])
             met += len(np.intersect1d(a, b)) > 0
         assert met >= 0.99 * 500
 
