@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import struct
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pandas as pd
 import zstandard
@@ -75,12 +77,13 @@ def _one_line(value: str) -> str:
     return value.encode("unicode_escape").decode()
 
 
-def encode_record(row) -> bytes:
-    """The bytes of one record: headers, an empty line, the payload and two line ends."""
+def encode_record(row, date: str) -> bytes:
+    """The bytes of one record: headers, an empty line, the payload and two line ends. ``date`` is in ISO 8601, UTC."""
     payload = b"" if row.payload is None else bytes(row.payload)
     fields = {
         "WARC-Type": row.record_type,
         "WARC-Record-ID": None if row.record_id is None else f"<urn:record:{_one_line(row.record_id)}>",
+        "WARC-Date": date,
         "WARC-Target-URI": None if row.target_uri is None else _one_line(row.target_uri),
         "WARC-Refers-To": None if row.refers_to is None else f"<urn:record:{_one_line(row.refers_to)}>",
         "WARC-Payload-Digest": f"sha1:{row.payload_digest}",
@@ -92,22 +95,32 @@ def encode_record(row) -> bytes:
 
 
 def decode_record(data: bytes) -> dict:
-    """The fields of a record; a ValueError says which header or length is wrong."""
+    """The fields of a record; a ValueError says which header or length is wrong.
+
+    The payload of a stored HTTP response is its body. Digests may be in
+    hexadecimal or base32 and are returned in hexadecimal; those of other
+    algorithms than SHA-1 are returned as they are and not compared.
+    """
     head, gap, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
     if not version.startswith("WARC/1.") or not gap:
         raise ValueError(f"not a WARC record: {version[:40]!r}")
-    fields = {k.lower(): v for k, _, v in (x.partition(": ") for x in lines)}
+    fields = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     length = int(fields.get("content-length", -1))
     if length < 0 or len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"Content-Length {length} doesn't match a record of {len(rest) - 4} bytes")
     kind, payload = fields.get("warc-type"), rest[:length]
+    if fields.get("content-type", "").startswith("application/http"):
+        payload = payload.partition(b"\r\n\r\n")[2]
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    full = int(fields.get("warc-payload-length", length))
-    if kind == "response" and (full != length or digest and hashlib.sha1(payload).hexdigest() != digest):
+    if len(digest) == 32 and ":" not in digest:
+        digest = base64.b32decode(digest, casefold=True).hex()
+    full = int(fields.get("warc-payload-length", len(payload)))
+    wrong = digest and ":" not in digest and hashlib.sha1(payload).hexdigest() != digest.lower()
+    if kind == "response" and (full != len(payload) or wrong):
         raise ValueError("the payload doesn't match its digest and length")
-    plain = lambda name: None if name not in fields else fields[name].encode().decode("unicode_escape")
-    ident = lambda name: (v := plain(name)) and v.removeprefix("<urn:record:").removesuffix(">")
+    plain = lambda name: None if name not in fields else fields[name].encode("latin-1", "backslashreplace").decode("unicode_escape")
+    ident = lambda name: (v := plain(name)) and v.removeprefix("<").removesuffix(">").removeprefix("urn:record:")
     return {
         "record_id": ident("warc-record-id"),
         "record_type": kind,
@@ -152,12 +165,13 @@ def write_archives(records: DataFrame, path: str, file_bytes: int = FILE_BYTES)
     twice only: to find their copies, and to the files.
     """
     primer = train_dictionary(records)
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")  # one for all, so that a repeated task writes the same
     total = records.agg(F.coalesce(F.sum(F.length("payload")), F.lit(0))).first()[0]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(primer), write_checksum=True)
         for rows in batches:
-            yield pd.DataFrame({"value": [packer.compress(encode_record(r)) for r in rows.itertuples(index=False)]})
+            yield pd.DataFrame({"value": [packer.compress(encode_record(r, date)) for r in rows.itertuples(index=False)]})
 
     def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = [struct.pack("<II", DICTIONARY, len(primer)) + primer]
@@ -182,9 +196,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             reader, out, size = zstandard.ZstdDecompressor(), [], 0
             for magic, data in frames(memoryview(content)):
                 if magic == DICTIONARY:
-                    reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(data)))
+                    primer = bytes(data)
+                    if primer.startswith(struct.pack("<I", FRAME)):  # the dictionary may be compressed itself
+                        primer = zstandard.ZstdDecompressor().decompressobj().decompress(primer)
+                    reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(primer))
                 elif magic == FRAME:
-                    out.append(decode_record(reader.decompress(data)))
+                    out.append(decode_record(reader.decompressobj().decompress(data)))
                     size += out[-1]["payload_bytes"]
                 if size > 8 << 20:
                     yield pd.DataFrame(out)
