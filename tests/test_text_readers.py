@@ -1,6 +1,7 @@
 """Text readers: quarantine of malformed lines and exact round trips, on files written here."""
 
 import os
+import time
 
 import pytest
 
@@ -59,3 +60,12 @@ def test_sparse_reader_reads_a_folder(spark, tmp_path):
 @pytest.mark.parametrize("bad", ["1 1:1 1:2", "1 1:a"])
 def test_sparse_malformed_pairs(spark, tmp_path, bad):
     assert text.read_sparse_lines(spark, write(str(tmp_path / "bad"), [bad]), width=5).rows.count() == 0
+
+
+def test_time_for_long_sparse_lines_does_not_grow_with_the_square_of_their_length(spark, tmp_path):
+    line = "1.0 " + " ".join(f"{i}:0.5" for i in range(1, 4001))
+    (tmp_path / "long.txt").write_text(f"{line}\n" * 16)
+    began = time.monotonic()
+    rows = text.read_sparse_lines(spark, str(tmp_path)).rows.collect()
+    assert len(rows) == 16 and all(r["indices"] == list(range(4000)) for r in rows)
+    assert time.monotonic() - began < 60
