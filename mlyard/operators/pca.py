@@ -9,9 +9,12 @@ The projection is x . W on the raw vector: the mean is not subtracted.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import PCA, PCAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -65,101 +68,110 @@ def project(df: DataFrame, comps: Components, features: str = "features", output
     return out.drop("_pca_raw")
 
 
-MAX_GRAMIAN_WIDTH = 20_000
-
-
-def _gramian_fn():
-    def partial(rows):
-        n, s1, g = 0, None, None
-        for row in rows:
-            pos = np.asarray(row["pos"], dtype=int)
-            vals = np.asarray(row["values"], dtype=float)
-            if g is None:
-                size = row["m"]
-                s1, g = np.zeros(size), np.zeros((size, size))
-            n += 1
-            s1[pos] += vals
-            g[np.ix_(pos, pos)] += np.outer(vals, vals)
-        if g is not None:
-            yield n, s1, g
-
-    return partial
-
-
-def _add(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return a[0] + b[0], a[1] + b[1], a[2] + b[2]
+#: Rows whose entries are multiplied at once.
+PRODUCT_ROWS = 1024
+#: Directions that are followed beside the wanted ones, so that those settle sooner.
+SPARE_DIRECTIONS = 16
+
+
+def _gramian_product(rows: DataFrame, block: np.ndarray) -> np.ndarray:
+    """X'(X B) for the sparse rows X and a small dense block B, in one pass over the rows."""
+    width, columns = block.shape
+    names = [f"c{j}" for j in range(columns)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, columns))
+        for batch in batches:
+            for at in range(0, len(batch), PRODUCT_ROWS):
+                part = batch.slice(at, PRODUCT_ROWS)
+                position, value = part.column(0).flatten().to_numpy(), part.column(1).flatten().to_numpy()[:, None]
+                if not len(position):
+                    continue
+                row = pc.list_parent_indices(part.column(0)).to_numpy()
+                starts = np.flatnonzero(np.diff(row, prepend=-1))
+                dots = np.add.reduceat(block[position] * value, starts, axis=0)
+                shares = np.repeat(dots, np.diff(starts, append=len(row)), axis=0) * value
+                order = np.argsort(position, kind="stable")
+                firsts = np.flatnonzero(np.diff(position[order], prepend=-1))
+                total[position[order][firsts]] += np.add.reduceat(shares[order], firsts, axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(width, dtype=np.int32)), *map(pa.array, total.T)], ["position", *names])
+
+    schema = ", ".join(["position int", *[f"{c} double" for c in names]])
+    sums = rows.mapInArrow(add_up, schema).groupBy("position").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
+    out = np.zeros((width, columns))
+    out[sums["position"].to_numpy()] = sums[names].to_numpy()
+    return out
 
 
 def sparse_components(prepared: DataFrame, width: int, k: int,
                       indices: str = "indices", values: str = "values") -> tuple[np.ndarray, np.ndarray]:
     """Top-k principal axes of sparse rows as (d x k loadings, explained ratios).
 
-    Each task sums the outer products of its rows' stored entries into a dense
-    Gramian over the positions that occur (zero entries cost nothing); the
-    partial Gramians are combined in a tree on the executors, so the driver
-    receives one matrix of at most width^2 entries and extracts the top axes
-    by subspace iteration.
+    The width x width covariance is never built. The search for its top axes only
+    needs its products with a few directions at a time, and each of those is one
+    pass over the rows, so cache them. Tasks and driver hold width x (k + 16) sums.
     """
-    from mlyard.operators.mixture import active_positions, with_positions
-
-    if width > MAX_GRAMIAN_WIDTH:
-        raise ValueError(f"width {width} is above {MAX_GRAMIAN_WIDTH}; the covariance would not fit the driver")
     rows = prepared.select(F.col(indices).alias("indices"), F.col(values).alias("values"))
-    active = active_positions(rows)
-    m = len(active)
-    loadings = np.zeros((width, k))
-    explained = np.zeros(k)
-    if m == 0:
+    entry = F.explode(F.arrays_zip("indices", "values")).alias("e")
+    sums = rows.select(entry).groupBy("e.indices").agg(
+        F.sum("e.values").alias("s"), F.sum(F.col("e.values") * F.col("e.values")).alias("q")).orderBy("indices").toPandas()
+    loadings, explained = np.zeros((width, k)), np.zeros(k)
+    active = sums["indices"].to_numpy(dtype=int)
+    if not len(active):
         return loadings, explained
-    data = with_positions(rows, active, width).select("pos", "values", F.lit(m).alias("m"))
-    n, s1, g = data.rdd.mapPartitions(_gramian_fn()).treeAggregate(None, _add, _add, depth=2)
-    mu = s1 / n
-    cov = (g - n * np.outer(mu, mu)) / max(n - 1, 1)
-    w, v = top_eigenpairs(cov, k)
-    total = float(np.trace(cov)) or 1.0
-    kk = min(k, m)
-    loadings[active, :kk] = v[:, :kk]
+    n = rows.count()
+    mean = np.zeros(width)
+    mean[active] = sums["s"] / n
+
+    def covariance_times(block: np.ndarray) -> np.ndarray:
+        wide = np.zeros((width, block.shape[1]))
+        wide[active] = block
+        product = _gramian_product(rows, wide) - n * np.outer(mean, mean @ wide)
+        return product[active] / max(n - 1, 1)
+
+    w, v = _top_of(covariance_times, len(active), k)
+    total = float(sums["q"].sum() - n * (mean @ mean)) / max(n - 1, 1) or 1.0
+    kk = len(w)
+    loadings[active, :kk] = v
     pick = np.abs(loadings).argmax(axis=0)
     signs = np.where(loadings[pick, np.arange(k)] < 0, -1.0, 1.0)
-    explained[:kk] = np.clip(w[:kk], 0, None) / total
+    explained[:kk] = np.clip(w, 0, None) / total
     return loadings * signs, explained
 
 
-def top_eigenpairs(cov: np.ndarray, k: int, tol: float = 1e-12, max_iter: int = 2000,
-                   seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
-    """Largest ``k`` eigenpairs of a symmetric PSD matrix, in decreasing order.
+def top_eigenpairs(cov: np.ndarray, k: int, tol: float = 1e-12, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """Largest ``k`` eigenpairs of a symmetric PSD matrix, in decreasing order."""
+    return _top_of(lambda block: cov @ block, len(cov), k, tol, seed)
+
+
+def _top_of(times: Callable[[np.ndarray], np.ndarray], m: int, k: int, tol: float = 1e-12,
+            seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """The same for an m x m matrix that is only known by its products with blocks of columns.
 
-    Small matrices use a full decomposition. Large ones use block subspace
-    iteration with Rayleigh-Ritz steps on an oversampled block, which needs
-    only matrix-block products, until every wanted residual is below
-    ``tol`` times the largest eigenvalue.
+    Block Lanczos: every product adds new directions to an orthonormal basis, and the
+    best pairs within the basis are taken, until every wanted residual is below ``tol``
+    times the largest eigenvalue or the basis holds all that the matrix can reach.
     """
-    m = cov.shape[0]
     k = min(k, m)
-    if m <= 600:
-        w, v = np.linalg.eigh(cov)
-        order = np.argsort(w)[::-1][:k]
-        return w[order], v[:, order]
-    block = min(m, k + 16)
-    q, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((m, block)))
-    scale = 1.0
-    for _ in range(max_iter):
-        z = cov @ q
-        small = q.T @ z
+    basis, products = np.zeros((m, 0)), np.zeros((m, 0))
+    new, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((m, min(m, k + SPARE_DIRECTIONS))))
+    while True:
+        product = times(new)
+        basis, products = np.hstack([basis, new]), np.hstack([products, product])
+        small = basis.T @ products
         w, u = np.linalg.eigh((small + small.T) / 2)
-        order = np.argsort(w)[::-1]
-        w, u = w[order], u[:, order]
-        vecs = q @ u
+        w, u = w[::-1][:k], u[:, ::-1][:, :k]
+        vectors = basis @ u
         scale = max(abs(w[0]), 1e-300)
-        resid = np.linalg.norm(cov @ vecs[:, :k] - vecs[:, :k] * w[:k], axis=0)
-        if (resid <= tol * scale).all():
-            break
-        q, _ = np.linalg.qr(z @ u)
-    return w[:k], vecs[:, :k]
+        if (np.linalg.norm(products @ u - vectors * w, axis=0) <= tol * scale).all():
+            return w, vectors
+        for _ in range(2):  # once leaves rounding errors along the basis
+            product = product - basis @ (basis.T @ product)
+        left, size, _ = np.linalg.svd(product, full_matrices=False)
+        new = left[:, size > tol * scale][:, : m - basis.shape[1]]
+        new, _ = np.linalg.qr(new - basis @ (basis.T @ new))
+        if not new.shape[1]:
+            return w, vectors
 
 
 def project_sparse(prepared: DataFrame, loadings: np.ndarray, output: str = "projected",

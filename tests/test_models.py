@@ -86,6 +86,17 @@ def test_sparse_components_match_dense_pca(spark):
     assert np.allclose(proj, dense @ loadings, atol=1e-10)
 
 
+def test_components_of_rows_too_wide_for_a_covariance_matrix(spark):
+    rng = np.random.default_rng(5)
+    used = np.sort(rng.choice(30_000, 40, replace=False))
+    dense = rng.normal(size=(120, 40)) * np.linspace(3, 0.5, 40)
+    df = spark.createDataFrame([(used.tolist(), r.tolist()) for r in dense], "indices array<int>, values array<double>")
+    loadings, explained = pca.sparse_components(df, 30_000, 2)
+    w, v = np.linalg.eigh(np.cov(dense, rowvar=False))
+    assert np.allclose(np.abs(loadings[used]), np.abs(v[:, [-1, -2]]), atol=1e-8)
+    assert explained == pytest.approx(w[[-1, -2]] / w.sum(), rel=1e-8)
+
+
 def test_subspace_iteration_matches_full_decomposition():
     rng = np.random.default_rng(7)
     a = rng.normal(size=(900, 40)) * np.linspace(5, 0.1, 40)
