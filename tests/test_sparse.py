@@ -72,8 +72,9 @@ def test_few_parts_are_dealt_out_and_not_coalesced(spark):
     rows = [(i % 50, 1, 1.0, [1, 2], [3.0, 4.0]) for i in range(200)]
     df = spark.createDataFrame(rows, "shot_id long, channel_id int, label double, idx array<int>, val array<double>")
     few = in_few_parts(df, 2)
-    parts = few.select("shot_id").rdd.glom().collect()
-    assert len(parts) == 2 and all([r[0] for r in p] == sorted(r[0] for r in p) for p in parts)
-    assert sorted(r[0] for p in parts for r in p) == list(range(50))
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    parts = few.selectExpr(f"pmod(hash(shot_id), {shuffled})", "shot_id").rdd.glom().collect()
+    assert len(parts) == 2 and all(p == sorted(p) for p in parts)
+    assert sorted(r[1] for p in parts for r in p) == list(range(50))
     # A coalesced task keeps memory of every shuffle partition that it works through.
     assert "Coalesce" not in few._jdf.queryExecution().executedPlan().toString()
