@@ -32,33 +32,30 @@ LOG_SCHEMA = ("shot_id bigint, channel_id int, aired_at timestamp, received_at t
               "indices array<int>, values array<double>, frames double, "
               "replaced struct<received_at: timestamp, channel_id: int, aired_at: timestamp, label: double, frames: double>")
 
-# Times travel through Python as microseconds, which no time zone can shift.
-_FACTS = ["received", "channel_id", "aired", "label", "frames"]
-_STATE = "received bigint, channel_id int, aired bigint, label double, frames double"
-_CHANGE = f"shot_id bigint, {_STATE}, indices array<int>, values array<double>, " + ", ".join(f"old_{f}" for f in _STATE.split(", "))
+# Python only compares when copies were received. All else passes through it as text, because every column
+# costs time for every shot. Times travel as microseconds, which no time zone can shift.
+_FACTS = "received bigint, channel_id int, aired bigint, label double, frames double"
+_VECTOR = "indices array<int>, values array<double>"
 
 
 def _first_copy_fn():
     """The per-shot state function, built as a closure so workers receive it by value."""
-    facts = list(_FACTS)
 
-    def first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         # Keep only the running earliest copy, so a shot re-sent very many
         # times never has all its copies in memory at once.
         best = None
         for chunk in batches:
-            if chunk.empty:
-                continue
-            cand = chunk.loc[[chunk["received"].idxmin()]]
-            if best is None or cand["received"].iloc[0] < best["received"].iloc[0]:
-                best = cand
-        old = state.get if state.exists else (None,) * len(facts)
-        if best is None or (state.exists and old[0] <= best["received"].iloc[0]):
+            if len(chunk):
+                at = chunk["received"].argmin()
+                received = int(chunk["received"].iat[at])
+                if best is None or received < best[0]:
+                    best = received, chunk["facts"].iat[at], chunk["vector"].iat[at]
+        old = state.get if state.exists else (None, None)
+        if best is None or (state.exists and old[0] <= best[0]):
             return
-        now = [None if pd.isna(v) else v for v in (best[f].iloc[0] for f in facts)]
-        kinds = (int, int, int, float, float)
-        state.update(tuple(None if v is None else kind(v) for kind, v in zip(kinds, now)))
-        yield best.assign(**{f"old_{f}": pd.Series([v], index=best.index, dtype=object) for f, v in zip(facts, old)})
+        state.update(best[:2])
+        yield pd.DataFrame({"shot_id": [key[0]], "facts": [best[1]], "vector": [best[2]], "old": [old[1]]}, dtype=object)
 
     return first_copy
 
@@ -66,16 +63,20 @@ def _first_copy_fn():
 def first_copies(valid: DataFrame) -> DataFrame:
     """The log of changes to the table of each shot's earliest-received copy."""
     frames = F.when(F.get("idx", F.lit(0)) == 1, F.get("val", F.lit(0))).otherwise(0.0)  # shot length is the first feature
-    shaped = valid.select("shot_id", F.unix_micros("received_at").alias("received"), "channel_id", F.unix_micros("aired_at").alias("aired"),
-                          "label", frames.alias("frames"), sparse.zero_based("idx").alias("indices"), F.col("val").alias("values"))
+    received = F.unix_micros("received_at").alias("received")
+    facts = F.struct(received, "channel_id", F.unix_micros("aired_at").alias("aired"), "label", frames.alias("frames"))
+    vector = F.struct(sparse.zero_based("idx").alias("indices"), F.col("val").alias("values"))
+    shaped = valid.select("shot_id", received, F.to_json(facts).alias("facts"), F.to_json(vector).alias("vector"))
     changes = shaped.groupBy("shot_id").applyInPandasWithState(
-        _first_copy_fn(), outputStructType=_CHANGE, stateStructType=_STATE,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    old = F.struct(F.timestamp_micros("old_received").alias("received_at"), F.col("old_channel_id").alias("channel_id"),
-                   F.timestamp_micros("old_aired").alias("aired_at"), F.col("old_label").alias("label"), F.col("old_frames").alias("frames"))
-    return changes.select(
-        "shot_id", "channel_id", F.timestamp_micros("aired").alias("aired_at"), F.timestamp_micros("received").alias("received_at"),
-        "label", "indices", "values", "frames", F.when(F.col("old_received").isNotNull(), old).alias("replaced"))
+        _first_copy_fn(), outputStructType="shot_id bigint, facts string, vector string, old string",
+        stateStructType="received bigint, facts string", outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    read = changes.select("shot_id", F.from_json("facts", _FACTS).alias("now"), F.from_json("vector", _VECTOR).alias("vector"),
+                          F.from_json("old", _FACTS).alias("old"))
+    old = F.struct(F.timestamp_micros("old.received").alias("received_at"), F.col("old.channel_id").alias("channel_id"),
+                   F.timestamp_micros("old.aired").alias("aired_at"), F.col("old.label").alias("label"), F.col("old.frames").alias("frames"))
+    return read.select(
+        "shot_id", "now.channel_id", F.timestamp_micros("now.aired").alias("aired_at"), F.timestamp_micros("now.received").alias("received_at"),
+        "now.label", "vector.indices", "vector.values", "now.frames", F.when(F.col("old.received").isNotNull(), old).alias("replaced"))
 
 
 def standing(log: DataFrame) -> DataFrame:
