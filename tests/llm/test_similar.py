@@ -97,3 +97,14 @@ def test_tree_finds_every_pair_within_the_bound():
 def test_unlike_bits_of_negative_numbers():
     a, b = np.array([[-1, 0], [-2, 5]]), np.array([[0, 0], [-1, 5]])
     assert similar.unlike_bits(a, b).tolist() == [64, 1]
+
+
+def test_sets_with_one_route_in_common_are_not_searched(spark, monkeypatch):
+    """Alike sets share two routes, so each set leaves its last one; small and large routes follow one order."""
+    monkeypatch.setattr(similar, "TREE", 3)
+    routes = {1: "ab", 2: "ab", 3: "cd", 4: "ce", 5: "fghi", 6: "fghi", 7: "jklmn"}
+    rows = [(route, ord(key), ord(key)) for route, keys in routes.items() for key in keys]
+    split = similar.split_routes(spark.createDataFrame(rows, "route long, key long, part long"))
+    kept = {chr(r["key"]): set(r["routes"]) for r in similar.kept_routes(split).collect()}
+    meet = {x + y for x in kept for y in kept if x < y and kept[x] & kept[y]}
+    assert meet == {"ab", "fg", "fh", "fi", "gh", "gi", "hi"}
