@@ -1,8 +1,8 @@
 """Shot ingest: quarantine malformed rows and keep the earliest-received copy per shot.
 
 Copies of a shot can arrive days later and in any order, so no event-time
-watermark can bound how long a shot must be remembered. Each shot keeps a small
-state entry: when the copy written so far was received, and the few facts that
+watermark can bound how long a shot must be remembered. The state keeps little of
+each shot: when the copy written so far was received, and the few facts that
 daily totals need. A copy that was received later changes nothing. One that was
 received earlier is written as well, with ``replaced``, the facts of the row whose
 place it takes. So the output is a log of changes that file sinks can append to:
@@ -37,25 +37,30 @@ LOG_SCHEMA = ("shot_id bigint, channel_id int, aired_at timestamp, received_at t
 _FACTS = "received bigint, channel_id int, aired bigint, label double, frames double"
 _VECTOR = "indices array<int>, values array<double>"
 
+#: Groups of shots that share a state entry. A call of Python costs milliseconds, so there is one for a group and not
+#: for every shot. Checkpoints depend on this number.
+GROUPS = 1 << 14
+
 
 def _first_copy_fn():
-    """The per-shot state function, built as a closure so workers receive it by value."""
+    """The state function of a group of shots, built as a closure so workers receive it by value."""
 
     def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Keep only the running earliest copy, so a shot re-sent very many
+        # Keep only the running earliest copies, so a shot re-sent very many
         # times never has all its copies in memory at once.
-        best = None
+        known = {shot: old for shot, *old in zip(*state.get, strict=True)} if state.exists else {}
+        best = {}
         for chunk in batches:
-            if len(chunk):
-                at = chunk["received"].argmin()
-                received = int(chunk["received"].iat[at])
-                if best is None or received < best[0]:
-                    best = received, chunk["facts"].iat[at], chunk["vector"].iat[at]
-        old = state.get if state.exists else (None, None)
-        if best is None or (state.exists and old[0] <= best[0]):
+            for shot, received, facts, vector in zip(chunk["shot"], chunk["received"], chunk["facts"], chunk["vector"], strict=True):
+                earliest = best.get(shot) or known.get(shot)
+                if earliest is None or received < earliest[0]:
+                    best[shot] = int(received), facts, vector
+        if not best:
             return
-        state.update(best[:2])
-        yield pd.DataFrame({"shot_id": [key[0]], "facts": [best[1]], "vector": [best[2]], "old": [old[1]]}, dtype=object)
+        log = [(shot, facts, vector, known.get(shot, (None, None))[1]) for shot, (_, facts, vector) in best.items()]
+        known.update((shot, copy[:2]) for shot, copy in best.items())
+        state.update((list(known), *map(list, zip(*known.values(), strict=True))))
+        yield pd.DataFrame(log, columns=["shot", "facts", "vector", "old"], dtype=object)
 
     return first_copy
 
@@ -66,11 +71,13 @@ def first_copies(valid: DataFrame) -> DataFrame:
     received = F.unix_micros("received_at").alias("received")
     facts = F.struct(received, "channel_id", F.unix_micros("aired_at").alias("aired"), "label", frames.alias("frames"))
     vector = F.struct(sparse.zero_based("idx").alias("indices"), F.col("val").alias("values"))
-    shaped = valid.select("shot_id", received, F.to_json(facts).alias("facts"), F.to_json(vector).alias("vector"))
-    changes = shaped.groupBy("shot_id").applyInPandasWithState(
-        _first_copy_fn(), outputStructType="shot_id bigint, facts string, vector string, old string",
-        stateStructType="received bigint, facts string", outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    read = changes.select("shot_id", F.from_json("facts", _FACTS).alias("now"), F.from_json("vector", _VECTOR).alias("vector"),
+    group = F.pmod(F.xxhash64("shot_id"), F.lit(GROUPS)).alias("group")
+    shaped = valid.select(group, F.col("shot_id").cast("string").alias("shot"), received, F.to_json(facts).alias("facts"), F.to_json(vector).alias("vector"))
+    changes = shaped.groupBy("group").applyInPandasWithState(
+        _first_copy_fn(), outputStructType="shot string, facts string, vector string, old string",
+        stateStructType="shots array<string>, received array<bigint>, facts array<string>", outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout)
+    read = changes.select(F.col("shot").cast("bigint").alias("shot_id"), F.from_json("facts", _FACTS).alias("now"), F.from_json("vector", _VECTOR).alias("vector"),
                           F.from_json("old", _FACTS).alias("old"))
     old = F.struct(F.timestamp_micros("old.received").alias("received_at"), F.col("old.channel_id").alias("channel_id"),
                    F.timestamp_micros("old.aired").alias("aired_at"), F.col("old.label").alias("label"), F.col("old.frames").alias("frames"))

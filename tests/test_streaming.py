@@ -10,7 +10,7 @@ import pytest
 from mlyard.session import shared_dir
 from mlyard.streaming import shots as shot_stream
 from mlyard.streaming.ad_load import ad_load, follow_ad_load
-from mlyard.streaming.common import StreamPaths
+from mlyard.streaming.common import StreamPaths, drain, read_stream, to_parquet
 
 SCHEMA = ("shot_id bigint, channel_id int, aired_at timestamp, received_at timestamp, label double, "
           "idx array<int>, val array<double>")
@@ -116,3 +116,18 @@ def test_no_shots_give_no_totals(spark):
     channels = spark.createDataFrame([(1, "C1", 0)], "channel_id int, code string, utc_offset_minutes int")
     revisions = follow_ad_load(spark, f"{base}/source", channels, StreamPaths.under(f"{base}/run"), f"{base}/revisions")
     assert ad_load(spark.read.parquet(revisions), channels).collect() == []
+
+
+def test_many_shots_share_few_state_entries(spark, monkeypatch):
+    monkeypatch.setattr(shot_stream, "GROUPS", 3, raising=False)
+    base = f"{shared_dir(spark)}/stream-test-{uuid.uuid4().hex}"
+    # Made up for the test: forty shots, each then found in a copy received a minute earlier, half of them re-sent later.
+    files = [[(i, 1, t(0), t(at), 1.0, [1], [float(i)]) for i in range(0, 40, step)] for at, step in ((9, 1), (8, 1), (10, 2))]
+    for rows in files:
+        batch(spark, rows, f"{base}/source")
+        query = to_parquet(shot_stream.first_copies(read_stream(spark, f"{base}/source", SCHEMA)), f"{base}/log", base, "log")
+        drain(query)
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+    log = spark.read.parquet(f"{base}/log")
+    assert log.count() == 80
+    assert sorted((r["shot_id"], r["received_at"], r["frames"]) for r in shot_stream.standing(log).collect()) == [(i, t(8), float(i)) for i in range(40)]
