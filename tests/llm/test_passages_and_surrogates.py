@@ -125,6 +125,19 @@ def test_repeated_passages(spark):
 LETTER = "Mrs. Jane Miller (jane@home.example.org, +1 (743) 555-3824) wrote to Mr. Smith from 10.1.2.3 about 4785 3805 9239 1139. JANE@home.example.org"
 
 
+def test_routes_are_shuffled_once(spark):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to every task
+    try:
+        found = spark.createDataFrame([(7, 3), (7, 1), (7, 2), (7, 1), (8, 5), (8, 5), (9, 4)], "route long, key long")
+        led = passages.led(found)
+        assert sorted(map(tuple, led.select("route", "key", "leader").collect())) == [(7, 2, 1), (7, 3, 1)]
+        assert led._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+        assert led._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange hashpartitioning(route") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_stand_ins_keep_format_and_identity():
     out, n = surrogates.replaced(LETTER, b"k", 6)
     assert n == len(surrogates.entities(LETTER)) == 7 and surrogates.replaced(None, b"k", 6) == (None, 0)
