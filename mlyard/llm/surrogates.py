Personal data: try the entity patterns only where one can begin

Symptom: op9_pii spent 515 CPU seconds a GB of documents, nearly all of it in Python, in both of its passes over the texts.
Evidence: A profile of 15,000 documents showed 98 % of the time in one regular expression, which was tried at every character.
Fix: A cheap search lists the places where an entity can begin (digits, capitals of titles and accounts, the run before "@" or ":"), and the full pattern is tried only there. What it finds is unchanged: equal to the old code with a fixed key on four document tables and on 600,000 random strings.
Effect: at 0.6 GB of input CPU 544 -> 227 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3990 -> 1022 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 48 -> 16 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 257 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hmac
 import re
 import secrets
+import string
 from collections.abc import Callable, Iterator
+from heapq import merge
 from ipaddress import IPv4Address, IPv6Address, ip_address
 from typing import NamedTuple
 
@@ -32,8 +34,7 @@ PART = r"[A-ZÀ-ÖØ-ÞЀ-Я][^\W\d_]*+(?:['’-][A-ZÀ-ÖØ-ÞЀ-Я][^\W\d_]*+)
 CAPITALISED = re.compile(rf"(?<!\w){PART}")
 TITLE = rf"(?:{'|'.join(map(re.escape, sorted(TITLES, key=len, reverse=True)))})\b\.?"
 
-#: What counts as personal data; the first kind that matches at a place wins. Matches are only
-#: tried where a word begins, so that the time stays in proportion to the text.
+#: What counts as personal data; the first kind that matches at a place wins.
 ENTITIES = re.compile(
     r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?<!\w)(?:(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
@@ -45,6 +46,12 @@ ENTITIES = re.compile(
     rf"|(?P<titles>(?:{TITLE} )+)(?P<name>(?:[A-ZÀ-ÖØ-ÞЀ-Я]\. ?)*+{PART}(?: (?:(?:von|van|der|den|de|la|del|du|di) )*+{PART}){{0,2}}))"
 )
 
+#: The first character of an entity: a digit, maybe after a plus or bracket, the country of an account number
+#: or the initial of a title. E-mail and IPv6 addresses begin with a run of usual characters before these signs.
+INITIALS = "".join(sorted({title[0] for title in TITLES}))
+BEGINNING = re.compile(rf"[\d+(A-Z{INITIALS}](?<!\w.)(?:(?<=[\d{INITIALS}])|(?=[A-Z]?\d))")
+RUNS = {"@": f"{string.ascii_letters}{string.digits}._%+-", ":": string.hexdigits}
+
 WORD = re.compile(r"\w+")
 
 #: The country codes of telephone numbers; none is the start of another.
@@ -117,6 +124,19 @@ def _confirmed(kind: str, value: str) -> str:
     return value
 
 
+def _run_starts(text: str, sign: str, run: str) -> Iterator[int]:
+    """Where the characters of ``run`` before each ``sign`` begin."""
+    at = 0
+    while (end := text.find(sign, at)) >= 0:
+        yield at + len(text[at:end].rstrip(run))
+        at = end + 1
+
+
+def beginnings(text: str) -> Iterator[int]:
+    """The places in order where an entity can begin, so that ``ENTITIES`` need not be tried at every character."""
+    return merge((m.start() for m in BEGINNING.finditer(text)), *(_run_starts(text, *x) for x in RUNS.items()))
+
+
 def mentions(text: str | None) -> tuple[list[Mention], dict[str, str]]:
     """The personal data of a text in order, and the role of each part of the names in it.
 
@@ -124,7 +144,9 @@ def mentions(text: str | None) -> tuple[list[Mention], dict[str, str]]:
     the text, if it begins with a capital. Roles are ``surname``, ``given m`` and ``given f``.
     """
     text, found, at = text or "", [], 0
-    while m := ENTITIES.search(text, at):
+    for place in beginnings(text):
+        if place < at or not (m := ENTITIES.match(text, place)):
+            continue
         start, end = m.span(m.lastgroup)
         value = _confirmed(m.lastgroup, text[start:end])
         at = start + len(value) if value else WORD.match(text, start).end()

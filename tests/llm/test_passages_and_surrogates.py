@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import permutations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -183,6 +184,17 @@ def test_account_numbers_and_addresses():
         assert len({surrogates.scrambled(i, bits, b"k", "ip") for i in range(1 << bits)}) == 1 << bits
 
 
+def test_entities_are_tried_only_where_they_can_begin():
+    # Made-up personal data, glued together in every order.
+    parts = ["joe.x@b.co", "é", "_", " ", ":", "(555) 123-4567", "+49 151 2345678", "1.2.3.4", "fe80:0:a::1", "DE89 3704 0044 0532 0130 00", "٣٤", "г-н Иванов", "Dr. M. Roe", "123-45-6789"]
+    for text in map("".join, permutations(parts, 3)):
+        places = [*surrogates.beginnings(text)]
+        assert places == sorted(places) and {i for i in range(len(text)) if surrogates.ENTITIES.match(text, i)} <= {*places}
+    plain = "No entity stands among these plain words, not even in 7 Berlin streets."
+    assert [*surrogates.beginnings(plain)] == [plain.index("7")]
+    assert surrogates.mentions("") == surrogates.mentions(None) == ([], {})
+
+
 def test_stand_ins_stay_distinct_in_a_corpus(spark):
     # People made up for the test: more first names than the library has stand-ins for.
     names = [f"{a}{b}" for a in ("Jo", "Ka", "Li", "Mo", "Ne") for b in ("bert", "rick", "nald", "wig", "mund")]
