Page links: search each page once, not twice

Symptom: op10_url_filters spent 152 CPU seconds a GB of pages, over two thirds of it on finding the links between pages.
Evidence: The plan had two branches that each read the html and ran the same patterns over it: one for the targets, one for the plain forms of the targets. They were its two slowest stages.
Fix: A target and its plain form now come from one row, so the html is read and searched once, and a shuffle that only removed repeats before the last one is gone. The pairs are the same, also for null urls and repeated pages.
Effect: at 0.6 GB of input CPU 278 -> 209 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.22 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 596 -> 458 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.15 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 296 -> 223 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.10 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -77,9 +77,11 @@ def page_links(pages: DataFrame) -> DataFrame:
     jump = F.regexp_extract(tag("meta", r"\bhttp-equiv\s*=\s*.?refresh"), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
     targets = F.explode(F.filter(F.array(F.nullif(link, F.lit("")), F.nullif(jump, F.lit(""))), lambda x: x.isNotNull()))
     targets = pages.select(F.col("url").alias("a"), targets.alias("b")).select("a", resolved(F.col("b"), F.col("a")).alias("b"))
-    targets = targets.where("b is not null").distinct()
-    plain = pages.select("url").unionByName(targets.select(F.col("b").alias("url"))).select(F.col("url").alias("a"), canonical(F.col("url")).alias("b"))
-    return targets.unionByName(plain).where("a is not null and b != '' and a != b").distinct()
+    found = targets.where("b is not null").select("a", "b", canonical(F.col("b")).alias("plain"))
+    # Both pairs of a target come from one row, so the pages are searched once.
+    found = found.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("plain").alias("b")))))
+    plain = pages.select(F.col("url").alias("a"), canonical(F.col("url")).alias("b"))
+    return found.unionByName(plain).where("a is not null and b != '' and a != b").distinct()
 
 
 def rule_table(spark: SparkSession, rules=RULES) -> DataFrame:

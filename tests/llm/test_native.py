@@ -156,6 +156,15 @@ def test_page_links(spark):
     assert {("http://www.a.org/p.html?utm_x=1#top", "a.org/p"), ("http://b.org/", "http://c.org/"), ("http://d.org/", "http://e.org/")} <= got
 
 
+def test_pages_are_searched_once_for_links(spark):
+    link = '<link rel="canonical" href="https://a.com/x.html">'
+    rows = [("https://b.com/", link), ("https://b.com/", link), (None, link.replace("/x", "/y")), (None, None), ("https://c.com/", None), ("", "")]
+    found = urls.page_links(spark.createDataFrame(rows, "url string, html string"))
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Generate explode") == 1
+    want = [("https://a.com/x.html", "a.com/x"), ("https://a.com/y.html", "a.com/y"), ("https://b.com/", "b.com"), ("https://b.com/", "https://a.com/x.html"), ("https://c.com/", "c.com")]
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_links_lead_to_blocked_pages_that_were_not_crawled(spark):
     # Pages made up for the test.
     link = '<link rel="canonical" href="{}">'.format
